@@ -165,3 +165,68 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence) -> D
     """Keep the first row of each group under ``order_by`` (a window with a group limit)."""
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+
+
+def value_profile(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """All three consensus values of each group in one pass, with the facts that decide them.
+
+    The rows are first counted per (group, value), map-side combined; every
+    later step works on that frequency table, whose size per group is the
+    number of distinct values.  One window over it numbers the values and
+    finds the top frequency, runs are grouped from it, and a final
+    aggregation yields per group:
+
+    ``n_rows``, ``value_sum``, ``n_distinct``, ``weighted_avg`` (mean rounded
+    half to even), ``mode`` (smallest on a tie), ``n_modes`` (values tied for
+    the top frequency), ``longest_median`` (median of the longest run of
+    consecutive values, earliest on a tie), ``longest_lo``, ``longest_hi``,
+    ``longest_length``, ``n_runs`` and ``n_longest`` (runs tied for longest).
+    """
+    freq = value_frequencies(df.where(F.col(value).isNotNull()), keys, value, "_n")
+    w = Window.partitionBy(*keys).orderBy(value)
+    wk = Window.partitionBy(*keys)
+    marked = freq.select(
+        *keys,
+        value,
+        "_n",
+        (F.col(value) - F.row_number().over(w)).alias("_island"),
+        F.max("_n").over(wk).alias("_top"),
+    )
+    runs = marked.groupBy(*keys, "_island").agg(
+        F.min(value).alias("_lo"),
+        F.max(value).alias("_hi"),
+        F.count(F.lit(1)).alias("_len"),
+        F.sum("_n").alias("_rows"),
+        F.sum(F.col(value).cast("long") * F.col("_n")).alias("_sum"),
+        F.max(F.struct(F.col("_n").alias("c"), (-F.col(value)).alias("neg"))).alias("_mode"),
+        F.sum(F.when(F.col("_n") == F.col("_top"), 1).otherwise(0)).alias("_modes"),
+    )
+    per = runs.groupBy(*keys).agg(
+        F.sum("_rows").alias("n_rows"),
+        F.sum("_sum").alias("value_sum"),
+        F.sum("_len").cast("int").alias("n_distinct"),
+        F.max("_mode").alias("_mode"),
+        F.sum("_modes").cast("int").alias("n_modes"),
+        F.max(F.struct(F.col("_len").alias("length"), (-F.col("_lo")).alias("neg_lo"), F.col("_hi").alias("hi"))).alias(
+            "_best"
+        ),
+        F.count(F.lit(1)).cast("int").alias("n_runs"),
+        F.collect_list("_len").alias("_lens"),
+    )
+    lo = (-F.col("_best.neg_lo")).cast("int")
+    hi = F.col("_best.hi").cast("int")
+    return per.select(
+        *keys,
+        F.col("n_rows").cast("long").alias("n_rows"),
+        F.col("value_sum").cast("long").alias("value_sum"),
+        "n_distinct",
+        round_half_even_ratio("value_sum", "n_rows").alias("weighted_avg"),
+        (-F.col("_mode.neg")).cast("int").alias("mode"),
+        "n_modes",
+        round_half_even_ratio(lo + hi, F.lit(2)).alias("longest_median"),
+        lo.alias("longest_lo"),
+        hi.alias("longest_hi"),
+        F.col("_best.length").cast("int").alias("longest_length"),
+        "n_runs",
+        F.size(F.filter("_lens", lambda x: x == F.col("_best.length"))).cast("int").alias("n_longest"),
+    )
