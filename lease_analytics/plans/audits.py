@@ -21,6 +21,14 @@ from lease_analytics.plans.refresh import (
     since_high_water,
     unseen_rows,
 )
+from lease_analytics.plans.sql_common import (
+    CURRENT_CTES,
+    PAYLOAD_COLUMNS_SQL,
+    SOURCE_COLUMNS_SQL,
+    STORE_CTES,
+    STORED_COLUMNS_SQL,
+    same,
+)
 from lease_analytics.schemas import ID_COLUMN, KEYS, PAYLOAD_COLUMNS, SOURCE_COLUMNS, STORED_SCHEMA
 from lease_analytics.sources.extracts import read_current, table_path
 from lease_analytics.sources.tables import append_rows, high_water, new_table_path, read_table
@@ -245,3 +253,89 @@ def integrity_checks(store: DataFrame) -> DataFrame:
 def store_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """Id uniqueness and gaps, null months, repeated content and inconsistent estimates of the store."""
     return integrity_checks(read_store(spark, folder))
+
+
+# Reference SQL (DuckDB) for the store reports.
+LATEST_STORED_MONTH_SQL = f"""SELECT {STORED_COLUMNS_SQL} FROM resale_store
+WHERE month = (SELECT max(month) FROM resale_store)"""
+
+LATE_ROWS_SQL = f"""WITH {CURRENT_CTES}, {STORE_CTES}
+SELECT {SOURCE_COLUMNS_SQL} FROM cur a
+WHERE a.month < (SELECT m FROM mark)
+  AND NOT EXISTS (SELECT 1 FROM resale_store b WHERE {same(SOURCE_COLUMNS_SQL)})"""
+
+BOUNDARY_REINSERT_SQL = f"""WITH {CURRENT_CTES}, {STORE_CTES},
+appended AS (
+  SELECT * FROM candidates a WHERE NOT EXISTS (SELECT 1 FROM stored_mark b WHERE {same(PAYLOAD_COLUMNS_SQL)})
+)
+SELECT {", ".join("a." + c.strip() for c in PAYLOAD_COLUMNS_SQL.split(","))},
+       (SELECT min(b.lease_start_mth) FROM stored_mark b WHERE {same(SOURCE_COLUMNS_SQL)}) AS stored_lease_start_mth
+FROM appended a
+WHERE EXISTS (SELECT 1 FROM stored_mark b WHERE {same(SOURCE_COLUMNS_SQL)})"""
+
+_TEN = "month, town, flat_type, block, street_name, storey_range, floor_area_sqm, flat_model, lease_commence_date, remaining_lease"
+
+REFRESH_CORRECTED_SQL = f"""WITH {CURRENT_CTES}, {STORE_CTES}
+SELECT {", ".join("a." + c.strip() for c in _TEN.split(","))}, a.resale_price AS new_price,
+       (SELECT min(b.resale_price) FROM stored_mark b WHERE {same(_TEN)}) AS old_price
+FROM cur a
+WHERE a.month = (SELECT m FROM mark)
+  AND NOT EXISTS (SELECT 1 FROM stored_mark b WHERE {same(SOURCE_COLUMNS_SQL)})
+  AND EXISTS (SELECT 1 FROM stored_mark b WHERE {same(_TEN)})"""
+
+REFRESH_PREVIEW_SQL = f"""WITH {CURRENT_CTES}, {STORE_CTES}
+SELECT CAST((SELECT m FROM mark) AS INTEGER) AS mark,
+  (SELECT count(*) FROM stored_mark) AS stored_in_mark,
+  (SELECT count(*) FROM candidates) AS candidates,
+  (SELECT count(*) FROM cur a WHERE a.month < (SELECT m FROM mark)
+     AND NOT EXISTS (SELECT 1 FROM resale_store b WHERE {same(SOURCE_COLUMNS_SQL)})) AS late_ignored,
+  (SELECT count(*) FROM candidates a
+     WHERE NOT EXISTS (SELECT 1 FROM stored_mark b WHERE {same(PAYLOAD_COLUMNS_SQL)})) AS appended_default,
+  (SELECT count(*) FROM candidates a
+     WHERE NOT EXISTS (SELECT 1 FROM stored_mark b WHERE {same(SOURCE_COLUMNS_SQL)})) AS appended_source"""
+
+SNAPSHOT_MISSING_SQL = f"""WITH {CURRENT_CTES}, {STORE_CTES}
+SELECT {PAYLOAD_COLUMNS_SQL} FROM snap a
+WHERE NOT EXISTS (SELECT 1 FROM resale_store b WHERE {same(SOURCE_COLUMNS_SQL)})"""
+
+STORED_MISSING_SQL = f"""WITH {CURRENT_CTES}
+SELECT {STORED_COLUMNS_SQL} FROM resale_store a
+WHERE a.month >= {CURRENT_PERIOD_START}
+  AND NOT EXISTS (SELECT 1 FROM cur b WHERE {same(SOURCE_COLUMNS_SQL)})"""
+
+ESTIMATE_DRIFT_SQL = f"""WITH {CURRENT_CTES},
+stored AS (
+  SELECT street_name, block, CAST(arg_max_null(lease_start_mth, transaction_id) AS INTEGER) AS stored_estimate
+  FROM resale_store WHERE street_name IS NOT NULL AND block IS NOT NULL GROUP BY street_name, block
+)
+SELECT coalesce(s.street_name, e.street_name) AS street_name, coalesce(s.block, e.block) AS block,
+       s.stored_estimate, e.lease_start_mth AS new_estimate,
+       (e.lease_start_mth IS DISTINCT FROM s.stored_estimate) AS moved,
+       CAST(e.lease_start_mth - s.stored_estimate AS INTEGER) AS shift
+FROM stored s FULL OUTER JOIN est_weighted_avg e ON s.street_name = e.street_name AND s.block = e.block"""
+
+RESTATE_SQL = f"""WITH {CURRENT_CTES}
+SELECT s.transaction_id, s.month, s.town, s.flat_type, s.block, s.street_name, s.storey_range, s.floor_area_sqm,
+       s.flat_model, s.lease_commence_date, s.remaining_lease, s.resale_price, e.lease_start_mth
+FROM resale_store s LEFT JOIN est_weighted_avg e ON s.street_name = e.street_name AND s.block = e.block"""
+
+STORE_INTEGRITY_SQL = f"""WITH ids AS (
+  SELECT count(*) - count(DISTINCT transaction_id) AS duplicate_id,
+         coalesce(max(transaction_id) - min(transaction_id) + 1 - count(DISTINCT transaction_id), 0) AS id_gaps,
+         count(*) FILTER (WHERE month IS NULL) AS null_month,
+         count(*) AS n_rows
+  FROM resale_store
+),
+payloads AS (SELECT count(*) AS n_distinct FROM (SELECT DISTINCT {PAYLOAD_COLUMNS_SQL} FROM resale_store)),
+per_building AS (
+  SELECT count(*) AS inconsistent_estimate FROM (
+    SELECT street_name, block FROM resale_store
+    WHERE street_name IS NOT NULL AND block IS NOT NULL AND lease_start_mth IS NOT NULL
+    GROUP BY street_name, block HAVING count(DISTINCT lease_start_mth) >= 2
+  )
+)
+SELECT 'duplicate_id' AS "check", CAST(duplicate_id AS BIGINT) AS n FROM ids
+UNION ALL SELECT 'id_gaps', CAST(id_gaps AS BIGINT) FROM ids
+UNION ALL SELECT 'null_month', CAST(null_month AS BIGINT) FROM ids
+UNION ALL SELECT 'repeated_content', CAST(n_rows - n_distinct AS BIGINT) FROM ids, payloads
+UNION ALL SELECT 'inconsistent_estimate', CAST(inconsistent_estimate AS BIGINT) FROM per_building"""

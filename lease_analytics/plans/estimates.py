@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lease_analytics.operators import consensus
 from lease_analytics.operators.normalize import observations, require_valid_text
+from lease_analytics.plans.sql_common import CURRENT_CTES
 from lease_analytics.schemas import KEYS, LEASE_TERM_MONTHS, METHODS
 from lease_analytics.sources.extracts import read_current
 
@@ -98,3 +99,9 @@ def estimate_lease_starts_mode(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_lease_starts_longest_median(spark: SparkSession, folder: str) -> DataFrame:
     """Per building, the median of the longest run of consecutive implied lease starts."""
     return _estimates_for(spark, folder, "longest_median")
+
+
+# Reference SQL (DuckDB) for the three estimate queries.
+WEIGHTED_AVG_ESTIMATES_SQL = f"WITH {CURRENT_CTES} SELECT street_name, block, lease_start_mth FROM est_weighted_avg"
+MODE_ESTIMATES_SQL = f"WITH {CURRENT_CTES} SELECT street_name, block, lease_start_mth FROM est_mode"
+LONGEST_MEDIAN_ESTIMATES_SQL = f"WITH {CURRENT_CTES} SELECT street_name, block, lease_start_mth FROM est_longest_median"

@@ -25,6 +25,7 @@ from lease_analytics.operators.consensus import estimate_mode
 from lease_analytics.operators.normalize import normalize_duration, require_valid_text
 from lease_analytics.operators.unions import union_all_columns, union_common_columns
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_all_methods, estimate_lease_starts
+from lease_analytics.plans.sql_common import CURRENT_CTES, HISTORY_CTES, PAYLOAD_COLUMNS_SQL, SOURCE_COLUMNS_SQL
 from lease_analytics.schemas import KEYS, LEASE_TERM_MONTHS, METHODS, PAYLOAD_COLUMNS, SOURCE_COLUMNS
 from lease_analytics.sources.extracts import legacy_and_current
 
@@ -148,3 +149,33 @@ def buildings_without_estimate(spark: SparkSession, folder: str) -> DataFrame:
     return summary.join(published, list(KEYS), "left").select(
         "street_name", "block", "n_sales", "first_month", "last_month", "legacy_published"
     )
+
+
+# Reference SQL (DuckDB) for the history queries.
+HISTORY_SQL = f"WITH {CURRENT_CTES}, {HISTORY_CTES} SELECT {PAYLOAD_COLUMNS_SQL} FROM history"
+
+HISTORY_ALL_METHODS_SQL = f"""WITH {CURRENT_CTES}, {HISTORY_CTES}
+SELECT {", ".join("s." + c.strip() for c in SOURCE_COLUMNS_SQL.split(","))}, e.lease_start_mth, m.method
+FROM sales s CROSS JOIN (SELECT unnest(['weighted_avg', 'longest_median', 'mode']) AS method) m
+LEFT JOIN est_all e ON s.street_name = e.street_name AND s.block = e.block AND e.method = m.method"""
+
+REMAINING_LEASE_AT_SALE_SQL = f"""WITH {CURRENT_CTES}, {HISTORY_CTES}
+SELECT {PAYLOAD_COLUMNS_SQL}, CAST(lease_start_mth + 1188 - month AS INTEGER) AS est_remaining FROM history"""
+
+BUILDINGS_WITHOUT_ESTIMATE_SQL = f"""WITH {CURRENT_CTES}, {HISTORY_CTES},
+orphans AS (
+  SELECT * FROM history
+  WHERE street_name IS NOT NULL AND block IS NOT NULL AND lease_start_mth IS NULL
+),
+pub AS (
+  SELECT street_name, block, lease_commence_date AS p FROM (
+    SELECT street_name, block, lease_commence_date,
+           row_number() OVER (PARTITION BY street_name, block ORDER BY count(*) DESC, lease_commence_date ASC) AS rn
+    FROM orphans WHERE lease_commence_date IS NOT NULL
+    GROUP BY street_name, block, lease_commence_date
+  ) WHERE rn = 1
+)
+SELECT o.street_name, o.block, count(*) AS n_sales, CAST(min(o.month) AS INTEGER) AS first_month,
+       CAST(max(o.month) AS INTEGER) AS last_month, CAST(any_value(p.p) AS INTEGER) AS legacy_published
+FROM orphans o LEFT JOIN pub p ON o.street_name = p.street_name AND o.block = p.block
+GROUP BY o.street_name, o.block"""

@@ -28,14 +28,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
+from lease_analytics.functions import months as m
 from lease_analytics.operators.normalize import normalize_current, require_valid_text
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_lease_starts
 from lease_analytics.plans.history import attach_estimates, build_history
+from lease_analytics.plans.sql_common import CURRENT_CTES, HISTORY_CTES, PAYLOAD_COLUMNS_SQL, order_nulls_first
 from lease_analytics.schemas import ID_COLUMN, KEYS, PAYLOAD_COLUMNS, SOURCE_COLUMNS
+from lease_analytics.sources.extracts import legacy_and_current, read_current
 from lease_analytics.sources.tables import (
     append_rows,
     ensure_table,
     high_water,
+    new_table_path,
     read_table,
     to_stored,
 )
@@ -243,3 +247,60 @@ __all__ = [
     "start_refresh",
     "unseen_rows",
 ]
+
+
+def initial_load_resale_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the whole history into a new month-partitioned table and return it as read back."""
+    legacy, current = legacy_and_current(spark, folder)
+    target = new_table_path(spark, "resales")
+    initial_load(spark, legacy, current, target)
+    return read_table(spark, target)
+
+
+def refresh_into_empty_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh a new, empty table from the current extract: with no mark every row is appended."""
+    target = new_table_path(spark, "resales")
+    ensure_table(spark, target)
+    incremental_refresh(spark, read_current(spark, folder), target)
+    return read_table(spark, target)
+
+
+def replay_monthly(spark: SparkSession, current: DataFrame, table: str) -> int:
+    """Backfill by refreshing once per month, in month order, from the snapshot up to that month.
+
+    Each month's refresh is committed before the next one starts.  The month
+    range is two scalars; each snapshot is a filter on the extract.
+    """
+    require_valid_text(current)
+    month = m.period_index("month")
+    bounds = current.agg(F.min(month).alias("lo"), F.max(month).alias("hi")).first()
+    if bounds["lo"] is None:
+        return 0
+    total = 0
+    for mi in range(int(bounds["lo"]), int(bounds["hi"]) + 1):
+        snapshot = current.where(month <= F.lit(mi))
+        total += incremental_refresh(spark, snapshot, table, validate=False)
+    return total
+
+
+def monthly_refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the current extract month by month into a new table and return the final table."""
+    target = new_table_path(spark, "resales")
+    ensure_table(spark, target)
+    replay_monthly(spark, read_current(spark, folder), target)
+    return read_table(spark, target)
+
+
+# Reference SQL (DuckDB) for the load queries: ids follow the payload order, nulls first.
+INITIAL_LOAD_SQL = f"""WITH {CURRENT_CTES}, {HISTORY_CTES}
+SELECT CAST(row_number() OVER (ORDER BY {order_nulls_first(PAYLOAD_COLUMNS_SQL)}) AS BIGINT) AS transaction_id,
+       {PAYLOAD_COLUMNS_SQL}
+FROM history"""
+
+REFRESH_INTO_EMPTY_SQL = f"""WITH {CURRENT_CTES}, snap AS (
+  SELECT c.*, e.lease_start_mth FROM cur c
+  LEFT JOIN est_weighted_avg e ON c.street_name = e.street_name AND c.block = e.block
+)
+SELECT CAST(row_number() OVER (ORDER BY {order_nulls_first(PAYLOAD_COLUMNS_SQL)}) AS BIGINT) AS transaction_id,
+       {PAYLOAD_COLUMNS_SQL}
+FROM snap"""

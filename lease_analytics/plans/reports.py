@@ -17,6 +17,7 @@ from lease_analytics.functions import months as m
 from lease_analytics.operators import consensus
 from lease_analytics.operators.normalize import normalize_current, observations, require_valid_text
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_lease_starts
+from lease_analytics.plans.sql_common import CURRENT_CTES, MONTH_INDEX, SOURCE_COLUMNS_SQL
 from lease_analytics.schemas import KEYS, SOURCE_COLUMNS
 from lease_analytics.sources.extracts import read_catalog, read_current, scan_snapshot
 
@@ -370,3 +371,140 @@ def estimate_stability_over_snapshots(spark: SparkSession, folder: str) -> DataF
     current = read_current(spark, folder)
     require_valid_text(current)
     return estimate_stability(current)
+
+
+# Reference SQL (DuckDB) for the reports.
+NORMALIZED_CURRENT_SQL = f"WITH {CURRENT_CTES} SELECT {SOURCE_COLUMNS_SQL} FROM cur"
+
+IMPLIED_STARTS_SQL = f"""WITH {CURRENT_CTES}
+SELECT street_name, block, month, remaining_lease, s AS implied_start FROM obs_all"""
+
+IMPLIED_START_FREQUENCIES_SQL = f"""WITH {CURRENT_CTES}
+SELECT street_name, block, s AS implied_start, n FROM freq"""
+
+DISTINCT_IMPLIED_STARTS_SQL = f"""WITH {CURRENT_CTES}
+SELECT street_name, block, list_sort(list(s)) AS starts, CAST(count(*) AS INTEGER) AS n_distinct,
+       CAST(sum(n) AS BIGINT) AS n_rows
+FROM freq GROUP BY street_name, block"""
+
+MODAL_CANDIDATES_SQL = f"""WITH {CURRENT_CTES}
+SELECT street_name, block, s AS implied_start, n, CAST(count(*) OVER (PARTITION BY street_name, block) AS INTEGER) AS n_tied
+FROM (SELECT *, max(n) OVER (PARTITION BY street_name, block) AS top FROM freq) WHERE n = top"""
+
+CONSECUTIVE_RUNS_SQL = f"WITH {CURRENT_CTES} SELECT street_name, block, lo, hi, length FROM runs"
+
+LONGEST_RUNS_SQL = f"""WITH {CURRENT_CTES}
+SELECT street_name, block, lo, hi, length, CAST(n_runs AS INTEGER) AS n_runs,
+       CAST(round_even((lo + hi) / 2.0, 0) AS INTEGER) AS median
+FROM best_run WHERE rn = 1"""
+
+METHOD_DISAGREEMENT_SQL = f"""WITH {CURRENT_CTES}
+SELECT w.street_name, w.block, (SELECT sum(n) FROM freq f WHERE f.street_name = w.street_name AND f.block = w.block)
+         AS n_rows,
+       w.lease_start_mth AS weighted_avg, l.lease_start_mth AS longest_median, m.lease_start_mth AS mode,
+       CAST(greatest(w.lease_start_mth, l.lease_start_mth, m.lease_start_mth)
+            - least(w.lease_start_mth, l.lease_start_mth, m.lease_start_mth) AS INTEGER) AS spread,
+       CAST((SELECT count(*) FROM freq f WHERE f.street_name = w.street_name AND f.block = w.block) AS INTEGER)
+         AS n_distinct_starts
+FROM est_weighted_avg w
+JOIN est_longest_median l ON w.street_name = l.street_name AND w.block = l.block
+JOIN est_mode m ON w.street_name = m.street_name AND w.block = m.block"""
+
+PUBLISHED_VS_ESTIMATED_SQL = f"""WITH {CURRENT_CTES},
+pub AS (
+  SELECT street_name, block, lease_commence_date AS p, count(*) AS n,
+         count(*) OVER (PARTITION BY street_name, block) AS years,
+         row_number() OVER (PARTITION BY street_name, block ORDER BY count(*) DESC, lease_commence_date ASC) AS rn
+  FROM cur WHERE street_name IS NOT NULL AND block IS NOT NULL AND lease_commence_date IS NOT NULL
+  GROUP BY street_name, block, lease_commence_date
+)
+SELECT e.street_name, e.block, CAST(p.p AS INTEGER) AS published,
+       CAST(coalesce(p.years, 0) AS INTEGER) AS n_published_years, e.lease_start_mth AS estimate,
+       CAST(e.lease_start_mth - p.p AS INTEGER) AS gap
+FROM est_weighted_avg e LEFT JOIN pub p ON e.street_name = p.street_name AND e.block = p.block AND p.rn = 1"""
+
+LATEST_SALE_SQL = f"""WITH {CURRENT_CTES}
+SELECT {SOURCE_COLUMNS_SQL}, lease_start_mth FROM (
+  SELECT c.*, e.lease_start_mth,
+         row_number() OVER (PARTITION BY c.street_name, c.block ORDER BY c.month DESC, c.resale_price DESC NULLS LAST,
+           c.town ASC NULLS FIRST, c.flat_type ASC NULLS FIRST, c.storey_range ASC NULLS FIRST,
+           c.floor_area_sqm ASC NULLS FIRST, c.flat_model ASC NULLS FIRST, c.lease_commence_date ASC NULLS FIRST,
+           c.remaining_lease ASC NULLS FIRST) AS rn
+  FROM cur c LEFT JOIN est_weighted_avg e ON c.street_name = e.street_name AND c.block = e.block
+  WHERE c.street_name IS NOT NULL AND c.block IS NOT NULL
+) WHERE rn = 1"""
+
+DUPLICATE_SALES_SQL = f"""SELECT {SOURCE_COLUMNS_SQL}, count(*) AS copies FROM resale_current
+GROUP BY ALL HAVING count(*) >= 2"""
+
+VALIDATE_CURRENT_SQL = r"""WITH flags AS (
+  SELECT
+    NOT coalesce(regexp_matches(month, '^\s*(\d+)\s*-\s*(\d+)\s*(?:-.*)?$'), false) AS bad_month,
+    NOT coalesce(regexp_matches(remaining_lease, '^\s*(\d+)\s*(?:years\s*(?:(\d+)(?:\s.*)?)?)?$'), false)
+      AS bad_remaining_lease,
+    (street_name IS NULL OR block IS NULL) AS null_key,
+    (coalesce(street_name <> trim(street_name), false) OR coalesce(block <> trim(block), false)) AS untrimmed_key,
+    coalesce(street_name <> upper(street_name), false) AS not_upper_street,
+    flat_model IS NULL AS null_flat_model
+  FROM resale_current
+),
+counts AS (
+  SELECT sum(bad_month::INT) AS bad_month, sum(bad_remaining_lease::INT) AS bad_remaining_lease,
+         sum(null_key::INT) AS null_key, sum(untrimmed_key::INT) AS untrimmed_key,
+         sum(not_upper_street::INT) AS not_upper_street, sum(null_flat_model::INT) AS null_flat_model
+  FROM flags
+),
+rep AS (
+  SELECT (SELECT count(*) FROM resale_current)
+       - (SELECT count(*) FROM (SELECT DISTINCT * FROM resale_current)) AS repeated_row
+)
+SELECT 'bad_month' AS "check", CAST(coalesce(bad_month, 0) AS BIGINT) AS n_rows FROM counts
+UNION ALL SELECT 'bad_remaining_lease', CAST(coalesce(bad_remaining_lease, 0) AS BIGINT) FROM counts
+UNION ALL SELECT 'null_key', CAST(coalesce(null_key, 0) AS BIGINT) FROM counts
+UNION ALL SELECT 'untrimmed_key', CAST(coalesce(untrimmed_key, 0) AS BIGINT) FROM counts
+UNION ALL SELECT 'not_upper_street', CAST(coalesce(not_upper_street, 0) AS BIGINT) FROM counts
+UNION ALL SELECT 'null_flat_model', CAST(coalesce(null_flat_model, 0) AS BIGINT) FROM counts
+UNION ALL SELECT 'repeated_row', CAST(repeated_row AS BIGINT) FROM rep"""
+
+
+def _extract_span(table: str, n_columns: int, has_remaining: bool) -> str:
+    month = MONTH_INDEX.format(c="month")
+    return (
+        f"SELECT v.vintage, v.table_name, v.role, count(*) AS n_rows, {n_columns} AS n_columns, "
+        f"{str(has_remaining).upper()} AS has_remaining_lease, CAST(min({month}) AS INTEGER) AS min_month, "
+        f"CAST(max({month}) AS INTEGER) AS max_month FROM {table}, "
+        f"(SELECT * FROM extract_catalog WHERE table_name = '{table}') v GROUP BY v.vintage, v.table_name, v.role"
+    )
+
+
+# The extracts' column counts are those of their published layouts.
+EXTRACT_INVENTORY_SQL = " UNION ALL ".join(
+    [
+        _extract_span("resale_1990s", 10, False),
+        _extract_span("resale_2000s", 10, False),
+        _extract_span("resale_2012", 10, False),
+        _extract_span("resale_2015", 11, True),
+        _extract_span("resale_current", 11, True),
+    ]
+)
+
+ESTIMATE_STABILITY_SQL = f"""WITH {CURRENT_CTES},
+per AS (
+  SELECT street_name, block, month, sum(month + remaining_lease - 1188) AS s, count(*) AS c
+  FROM obs_all WHERE street_name IS NOT NULL AND block IS NOT NULL GROUP BY street_name, block, month
+),
+cum AS (
+  SELECT *, round_even((sum(s) OVER w)::DOUBLE / (sum(c) OVER w), 0) AS after_est
+  FROM per WINDOW w AS (PARTITION BY street_name, block ORDER BY month ROWS UNBOUNDED PRECEDING)
+),
+moves AS (
+  SELECT *, lag(after_est) OVER (PARTITION BY street_name, block ORDER BY month) AS before_est FROM cum
+),
+by_month AS (
+  SELECT month, count(*) AS n_buildings, sum(CASE WHEN before_est IS NULL THEN 1 ELSE 0 END) AS n_new,
+         sum(CASE WHEN before_est IS NOT NULL AND before_est <> after_est THEN 1 ELSE 0 END) AS n_moved
+  FROM moves GROUP BY month
+)
+SELECT s.month, s.n_sales, CAST(coalesce(b.n_buildings, 0) AS BIGINT) AS n_buildings,
+       CAST(coalesce(b.n_new, 0) AS BIGINT) AS n_new, CAST(coalesce(b.n_moved, 0) AS BIGINT) AS n_moved
+FROM (SELECT month, count(*) AS n_sales FROM obs_all GROUP BY month) s LEFT JOIN by_month b ON s.month = b.month"""

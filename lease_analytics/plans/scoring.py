@@ -20,6 +20,7 @@ from lease_analytics.functions.months import index_year
 from lease_analytics.operators.consensus import value_profile
 from lease_analytics.operators.normalize import observations, require_valid_text
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_from_observations
+from lease_analytics.plans.sql_common import CURRENT_CTES
 from lease_analytics.schemas import KEYS, LEASE_TERM_MONTHS, METHODS
 from lease_analytics.sources.extracts import read_current
 
@@ -166,3 +167,45 @@ def sale_residuals(spark: SparkSession, folder: str) -> DataFrame:
         "remaining_lease",
         (F.col(ESTIMATE_COLUMN) - F.col("implied_start")).cast("int").alias("delta"),
     )
+
+
+# Residuals of every method per current sale, with the sale's town, flat type and year.
+_RESIDUALS_WIDE = """
+sale_rows AS (
+  SELECT street_name, block, town, flat_type, month, remaining_lease,
+         CAST(month + remaining_lease - 1188 AS INTEGER) AS s,
+         CAST((month - 1) // 12 AS INTEGER) AS sale_year
+  FROM cur
+),
+scored AS (
+  SELECT e.method, r.town, r.flat_type, r.sale_year, CAST(e.lease_start_mth - r.s AS INTEGER) AS delta
+  FROM sale_rows r JOIN est_all e ON r.street_name = e.street_name AND r.block = e.block
+)"""
+
+
+def _scorecard_sql(by: str = "") -> str:
+    cols = f"method{', ' + by if by else ''}"
+    return f"""WITH {CURRENT_CTES}, {_RESIDUALS_WIDE}
+SELECT {cols}, count(*) AS n,
+  CASE WHEN count(*) >= 2 THEN
+    (count(*)::HUGEINT * sum(delta::HUGEINT * delta) - sum(delta::HUGEINT) * sum(delta::HUGEINT))::DOUBLE
+    / (count(*)::HUGEINT * (count(*) - 1))::DOUBLE END AS variance,
+  100.0 * sum(CASE WHEN abs(delta) <= 0 THEN 1 ELSE 0 END)::DOUBLE / count(*)::DOUBLE AS pct_within_0,
+  100.0 * sum(CASE WHEN abs(delta) <= 1 THEN 1 ELSE 0 END)::DOUBLE / count(*)::DOUBLE AS pct_within_1,
+  100.0 * sum(CASE WHEN abs(delta) <= 2 THEN 1 ELSE 0 END)::DOUBLE / count(*)::DOUBLE AS pct_within_2
+FROM scored GROUP BY {cols}"""
+
+
+# Reference SQL (DuckDB) for the scoring queries.  The sample variance is
+# written as (n * sum(d^2) - sum(d)^2) / (n * (n - 1)) over exact integer sums.
+SCORECARD_SQL = _scorecard_sql()
+SCORECARD_BY_TOWN_SQL = _scorecard_sql("town")
+SCORECARD_BY_FLAT_TYPE_SQL = _scorecard_sql("flat_type")
+SCORECARD_BY_SALE_YEAR_SQL = _scorecard_sql("sale_year")
+
+RESIDUAL_HISTOGRAM_SQL = f"""WITH {CURRENT_CTES}, {_RESIDUALS_WIDE}
+SELECT method, delta, count(*) AS n FROM scored GROUP BY method, delta"""
+
+SALE_RESIDUALS_SQL = f"""WITH {CURRENT_CTES}
+SELECT o.month, e.lease_start_mth, o.remaining_lease, CAST(e.lease_start_mth - o.s AS INTEGER) AS delta
+FROM obs_all o LEFT JOIN est_weighted_avg e ON o.street_name = e.street_name AND o.block = e.block"""

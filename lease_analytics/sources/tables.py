@@ -69,10 +69,13 @@ def ensure_table(spark: SparkSession, path: str, schema: StructType = STORED_SCH
 def append_rows(df: DataFrame, path: str) -> int:
     """Append every row, without deduplication, partitioned by month; return the count.
 
-    The count is observed during the write itself, not by a second pass.
+    Rows are rebalanced on the month before writing, so each month's rows
+    land in few files; adaptive execution splits a month too large for one
+    task and merges small ones.  The count is observed during the write
+    itself, not by a second pass.
     """
     obs = Observation("appended")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("n"))
+    observed = df.hint("rebalance", PARTITION_COLUMN).observe(obs, F.count(F.lit(1)).alias("n"))
     observed.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
     return int(obs.get.get("n", 0) or 0)
 
