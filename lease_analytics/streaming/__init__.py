@@ -1,0 +1,21 @@
+"""Structured Streaming jobs over arriving current-extract sales."""
+
+from lease_analytics.streaming.jobs import (
+    estimates_from_counts,
+    sale_stream,
+    stream_extract_validation,
+    stream_implied_start_frequencies,
+    stream_lease_estimates,
+    stream_refresh_append,
+    stream_residuals_by_month,
+)
+
+__all__ = [
+    "estimates_from_counts",
+    "sale_stream",
+    "stream_extract_validation",
+    "stream_implied_start_frequencies",
+    "stream_lease_estimates",
+    "stream_refresh_append",
+    "stream_residuals_by_month",
+]
