@@ -36,27 +36,24 @@ def duration_is_valid(c) -> Column:
 
 
 def period_index_unchecked(c) -> Column:
-    """Month index of valid period text; null for invalid text."""
-    c = _col(c)
-    year = F.regexp_extract(c, PERIOD_PATTERN, 1)
-    month = F.regexp_extract(c, PERIOD_PATTERN, 2)
-    return F.when(
-        period_is_valid(c),
-        (year.cast("int") * 12 + month.cast("int")).cast("int"),
-    )
+    """Month index of period text already known to be valid (see ``period_is_valid``).
+
+    Valid text is split on '-' rather than matched again, which keeps the
+    per-row cost to one pattern test.
+    """
+    parts = F.split(_col(c), "-", 3)
+    return (F.trim(parts.getItem(0)).cast("int") * 12 + F.trim(parts.getItem(1)).cast("int")).cast("int")
 
 
 def duration_months_unchecked(c) -> Column:
-    """Months of valid duration text; null for invalid text.  Absent months count as 0."""
-    c = _col(c)
-    years = F.regexp_extract(c, DURATION_PATTERN, 1)
-    months = F.regexp_extract(c, DURATION_PATTERN, 2)
-    return F.when(
-        duration_is_valid(c),
-        (years.cast("int") * 12 + F.when(months == "", F.lit(0)).otherwise(months.cast("int"))).cast(
-            "int"
-        ),
+    """Months of duration text already known to be valid; absent months count as 0."""
+    parts = F.split(F.trim(_col(c)), r"\s*years\s*", 2)
+    years = parts.getItem(0).cast("int")
+    rest = F.coalesce(F.element_at(parts, -1), F.lit(""))
+    months = F.when((F.size(parts) < 2) | (rest == ""), F.lit(0)).otherwise(
+        F.split(rest, r"\s", 2).getItem(0).cast("int")
     )
+    return (years * 12 + months).cast("int")
 
 
 def _fail(label: str, c: Column) -> Column:

@@ -33,8 +33,8 @@ def value_frequencies(df: DataFrame, keys: Sequence[str], value: str, out: str =
 
 
 def distinct_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Each group's distinct non-null values, one row each."""
-    return _without_null_keys(df, keys).where(F.col(value).isNotNull()).select(*keys, value).distinct()
+    """Each group's distinct values, one row each (a null value is a row of its own)."""
+    return _without_null_keys(df, keys).select(*keys, value).distinct()
 
 
 def distinct_value_lists(df: DataFrame, keys: Sequence[str], value: str, out: str = "values") -> DataFrame:
@@ -43,11 +43,11 @@ def distinct_value_lists(df: DataFrame, keys: Sequence[str], value: str, out: st
     Values are reduced to distinct (key, value) pairs with their counts before
     the arrays are built, so an array holds one entry per distinct value.
     """
-    freq = value_frequencies(df.where(F.col(value).isNotNull()), keys, value, "_n")
+    freq = value_frequencies(df, keys, value, "_n")
     return freq.groupBy(*keys).agg(
         F.sort_array(F.collect_list(value)).alias(out),
-        F.count(F.lit(1)).cast("int").alias("n_distinct"),
-        F.sum("_n").cast("long").alias("n_rows"),
+        F.count(value).cast("int").alias("n_distinct"),
+        F.sum(F.when(F.col(value).isNotNull(), F.col("_n"))).cast("long").alias("n_rows"),
     )
 
 
@@ -60,20 +60,18 @@ def estimate_weighted_avg(df: DataFrame, keys: Sequence[str], value: str, out: s
     """
     agg = (
         _without_null_keys(df, keys)
-        .where(F.col(value).isNotNull())
         .groupBy(*keys)
-        .agg(F.sum(F.col(value).cast("long")).alias("_s"), F.count(F.lit(1)).alias("_n"))
+        .agg(F.sum(F.col(value).cast("long")).alias("_s"), F.count(value).alias("_n"))
     )
-    return agg.select(*keys, round_half_even_ratio("_s", "_n").alias(out))
+    return agg.where(F.col("_n") > 0).select(*keys, round_half_even_ratio("_s", "_n").alias(out))
 
 
 def mean_parts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Each group's exact value sum and row count, the parts of the mean."""
     return (
         _without_null_keys(df, keys)
-        .where(F.col(value).isNotNull())
         .groupBy(*keys)
-        .agg(F.sum(F.col(value).cast("long")).alias("value_sum"), F.count(F.lit(1)).alias("n_rows"))
+        .agg(F.sum(F.col(value).cast("long")).alias("value_sum"), F.count(value).alias("n_rows"))
     )
 
 
@@ -83,16 +81,15 @@ def estimate_mode(df: DataFrame, keys: Sequence[str], value: str, out: str) -> D
     Counts per (group, value) are partial-aggregated, then the maximum of
     ``(count, -value)`` picks the mode, all without a window or a sort.
     """
-    freq = value_frequencies(df.where(F.col(value).isNotNull()), keys, value, "_n")
+    freq = value_frequencies(df, keys, value, "_n")
     return mode_from_frequencies(freq, keys, value, "_n", out)
 
 
 def mode_from_frequencies(freq: DataFrame, keys: Sequence[str], value: str, count: str, out: str) -> DataFrame:
     """Mode per group from a (keys, value, count) frequency table; the smallest value wins a tie."""
-    best = freq.groupBy(*keys).agg(
-        F.max(F.struct(F.col(count).alias("c"), (-F.col(value)).alias("neg"))).alias("_best")
-    )
-    return best.select(*keys, (-F.col("_best.neg")).cast("int").alias(out))
+    candidate = F.when(F.col(value).isNotNull(), F.struct(F.col(count).alias("c"), (-F.col(value)).alias("neg")))
+    best = freq.groupBy(*keys).agg(F.max(candidate).alias("_best"))
+    return best.where(F.col("_best").isNotNull()).select(*keys, (-F.col("_best.neg")).cast("int").alias(out))
 
 
 def keep_group_max(df: DataFrame, keys: Sequence[str], measure: str, tied_out: str | None = None) -> DataFrame:
@@ -119,11 +116,12 @@ def consecutive_runs(df: DataFrame, keys: Sequence[str], value: str) -> DataFram
     vals = distinct_values(df, keys, value)
     w = Window.partitionBy(*keys).orderBy(value)
     islands = vals.withColumn("_island", F.col(value) - F.row_number().over(w))
-    return islands.groupBy(*keys, "_island").agg(
+    runs = islands.groupBy(*keys, "_island").agg(
         F.min(value).cast("int").alias("lo"),
         F.max(value).cast("int").alias("hi"),
-        F.count(F.lit(1)).cast("int").alias("length"),
-    ).drop("_island")
+        F.count(value).cast("int").alias("length"),
+    )
+    return runs.where(F.col("length") > 0).drop("_island")
 
 
 def longest_run(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -182,7 +180,7 @@ def value_profile(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     consecutive values, earliest on a tie), ``longest_lo``, ``longest_hi``,
     ``longest_length``, ``n_runs`` and ``n_longest`` (runs tied for longest).
     """
-    freq = value_frequencies(df.where(F.col(value).isNotNull()), keys, value, "_n")
+    freq = value_frequencies(df, keys, value, "_n")
     w = Window.partitionBy(*keys).orderBy(value)
     wk = Window.partitionBy(*keys)
     marked = freq.select(
@@ -190,7 +188,7 @@ def value_profile(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         value,
         "_n",
         (F.col(value) - F.row_number().over(w)).alias("_island"),
-        F.max("_n").over(wk).alias("_top"),
+        F.max(F.when(F.col(value).isNotNull(), F.col("_n"))).over(wk).alias("_top"),
     )
     runs = marked.groupBy(*keys, "_island").agg(
         F.min(value).alias("_lo"),
@@ -201,7 +199,7 @@ def value_profile(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         F.max(F.struct(F.col("_n").alias("c"), (-F.col(value)).alias("neg"))).alias("_mode"),
         F.sum(F.when(F.col("_n") == F.col("_top"), 1).otherwise(0)).alias("_modes"),
     )
-    per = runs.groupBy(*keys).agg(
+    per = runs.where(F.col("_lo").isNotNull()).groupBy(*keys).agg(
         F.sum("_rows").alias("n_rows"),
         F.sum("_sum").alias("value_sum"),
         F.sum("_len").cast("int").alias("n_distinct"),

@@ -39,6 +39,20 @@ def _bind(df: DataFrame, schema: StructType, where: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the session has cores.
+
+    A file written as one row group is read by one task, which would then
+    parse every row alone.  Such a scan is round-robin repartitioned over
+    the default parallelism; a large input, already read in many splits, is
+    left exactly as it is, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def scan_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read one extract, Parquet or CSV with a header row.
 
@@ -51,9 +65,9 @@ def scan_snapshot(spark: SparkSession, path: str, schema: StructType | None = No
             return spark.read.csv(path, header=True, escape='"', inferSchema=True)
         # Read as text and bind by header name, so a reordered file still lines up.
         raw = spark.read.csv(path, header=True, escape='"', inferSchema=False)
-        return _bind(raw, schema, path)
+        return spread_thin_scan(_bind(raw, schema, path))
     raw = spark.read.parquet(path)
-    return raw if schema is None else _bind(raw, schema, path)
+    return raw if schema is None else spread_thin_scan(_bind(raw, schema, path))
 
 
 def table_path(folder: str, table_name: str) -> str:
