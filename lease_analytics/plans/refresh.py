@@ -29,14 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from lease_analytics.functions import months as m
-from lease_analytics.operators.normalize import normalize_current, require_valid_text
+from lease_analytics.operators import consensus
+from lease_analytics.operators.normalize import normalize_current, observations, require_valid_text
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_lease_starts
 from lease_analytics.plans.history import attach_estimates, build_history
 from lease_analytics.plans.sql_common import CURRENT_CTES, HISTORY_CTES, PAYLOAD_COLUMNS_SQL, order_nulls_first
-from lease_analytics.schemas import ID_COLUMN, KEYS, PAYLOAD_COLUMNS, SOURCE_COLUMNS
+from lease_analytics.schemas import ID_COLUMN, KEYS, PAYLOAD_COLUMNS, SOURCE_COLUMNS, STORED_SCHEMA
 from lease_analytics.sources.extracts import legacy_and_current, read_current
 from lease_analytics.sources.tables import (
     append_rows,
+    append_rows_observed,
     ensure_table,
     high_water,
     new_table_path,
@@ -265,21 +267,86 @@ def refresh_into_empty_table(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, target)
 
 
+def replay_sources(spark: SparkSession, current: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Parse the extract once for a replay: normalised rows and per-building monthly mean parts.
+
+    Both are written under the shared folder.  The rows are partitioned by
+    month, so each month's refresh reads only the months from the mark on;
+    the parts (the sum and count of implied starts per building and month)
+    give any snapshot's mean estimate exactly, from a table no larger than
+    the number of building-months.
+    """
+    facts_path = new_table_path(spark, "replay-rows")
+    normalize_current(current).write.partitionBy("month").parquet(facts_path)
+    parts_path = new_table_path(spark, "replay-parts")
+    parts = consensus.mean_parts(observations(current, KEYS), [*KEYS, "month"], "implied_start")
+    parts.write.parquet(parts_path)
+    return spark.read.parquet(facts_path), spark.read.parquet(parts_path)
+
+
+def snapshot_estimates(parts: DataFrame, upto: int) -> DataFrame:
+    """Each building's mean estimate over the snapshot of months up to ``upto``, rounded half to even."""
+    agg = (
+        parts.where(F.col("month") <= F.lit(int(upto)))
+        .groupBy(*KEYS)
+        .agg(F.sum("value_sum").alias("_s"), F.sum("n_rows").alias("_n"))
+    )
+    return agg.where(F.col("_n") > 0).select(*KEYS, m.round_half_even_ratio("_s", "_n").alias(ESTIMATE_COLUMN))
+
+
+def mark_month_rows(spark: SparkSession, table: str, mark: int | None) -> DataFrame:
+    """The stored rows of the mark month, read from that one partition folder only."""
+    if mark is None:
+        return spark.createDataFrame([], STORED_SCHEMA)
+    return read_table(spark, f"{table.rstrip('/')}/month={int(mark)}", base=table)
+
+
 def replay_monthly(spark: SparkSession, current: DataFrame, table: str) -> int:
     """Backfill by refreshing once per month, in month order, from the snapshot up to that month.
 
-    Each month's refresh is committed before the next one starts.  The month
-    range is two scalars; each snapshot is a filter on the extract.
+    Each month is one refresh of the snapshot of all rows up to that month,
+    logged and committed before the next starts.  The extract is parsed once
+    (see ``replay_sources``); a month's refresh then reads the parsed rows
+    from the mark on, the mean parts up to that month and the stored rows of
+    the mark month.  The mark and the largest id are read from the table
+    once; after that each append reports how many rows it wrote and the
+    newest month among them, which is all the next month needs.  A replay
+    that stopped is resumed: an unfinished month is completed with the ids
+    it started with, and committed months are not repeated.
     """
     require_valid_text(current)
     month = m.period_index("month")
     bounds = current.agg(F.min(month).alias("lo"), F.max(month).alias("hi")).first()
     if bounds["lo"] is None:
         return 0
+    ensure_table(spark, table)
     total = 0
-    for mi in range(int(bounds["lo"]), int(bounds["hi"]) + 1):
-        snapshot = current.where(month <= F.lit(mi))
-        total += incremental_refresh(spark, snapshot, table, validate=False)
+    pending = _pending(spark, table)
+    if pending is not None:
+        if not str(pending["run_id"]).startswith("replay-"):
+            raise ValueError("the table has an unfinished refresh that is not part of a replay")
+        mi = int(str(pending["run_id"]).split("-", 1)[1])
+        run = start_refresh(spark, current.where(month <= F.lit(mi)), table)
+        total += finish_refresh(spark, table, run)
+    log = _read_log(spark, table).where(F.col("phase") == "committed").select("run_id").collect()
+    done = [int(r[0].split("-", 1)[1]) for r in log if str(r[0]).startswith("replay-")]
+    first = max(done) + 1 if done else int(bounds["lo"])
+    if first > int(bounds["hi"]):
+        return total
+    facts, parts = replay_sources(spark, current)
+    mark, after = high_water(read_table(spark, table))
+    for mi in range(first, int(bounds["hi"]) + 1):
+        run_id = f"replay-{mi}"
+        _write_log(spark, table, run_id, "started", mark, after)
+        rows = facts.where(F.col("month") <= F.lit(mi))
+        candidates = since_high_water(attach_estimates(rows, snapshot_estimates(parts, mi)), mark)
+        fresh = unseen_rows(candidates.select(*PAYLOAD_COLUMNS), mark_month_rows(spark, table, mark), PAYLOAD_COLUMNS)
+        n, top = append_rows_observed(to_stored(fresh, after), table)
+        _write_log(spark, table, run_id, "committed", mark, after, n)
+        total += n
+        after += n
+        if top is not None and (mark is None or top > mark):
+            mark = top
     return total
 
 

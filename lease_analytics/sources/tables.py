@@ -53,9 +53,18 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType = STORED_SCHEMA) -> DataFrame:
-    """The stored rows with the declared columns in declared order."""
-    return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+def read_table(
+    spark: SparkSession, path: str, schema: StructType = STORED_SCHEMA, base: str | None = None
+) -> DataFrame:
+    """The stored rows with the declared columns in declared order.
+
+    With ``base``, ``path`` is one partition folder of the table at ``base``
+    and only that folder is listed; the partition value comes from its name.
+    """
+    reader = spark.read.schema(schema)
+    if base is not None:
+        reader = reader.option("basePath", base)
+    return reader.parquet(path).select(*[f.name for f in schema.fields])
 
 
 def ensure_table(spark: SparkSession, path: str, schema: StructType = STORED_SCHEMA) -> bool:
@@ -80,6 +89,17 @@ def append_rows(df: DataFrame, path: str) -> int:
     return int(obs.get.get("n", 0) or 0)
 
 
+def append_rows_observed(df: DataFrame, path: str) -> tuple[int, int | None]:
+    """Append like ``append_rows``; return the count and the newest month written, both observed."""
+    obs = Observation("appended")
+    observed = df.hint("rebalance", PARTITION_COLUMN).observe(
+        obs, F.count(F.lit(1)).alias("n"), F.max(PARTITION_COLUMN).alias("top_month")
+    )
+    observed.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
+    got = obs.get
+    return int(got.get("n", 0) or 0), got.get("top_month")
+
+
 def high_water(stored: DataFrame) -> tuple[int | None, int]:
     """The newest stored month and the largest id (0 for an empty table), in one pass."""
     row = stored.agg(F.max(PARTITION_COLUMN).alias("mark"), F.max(ID_COLUMN).alias("top")).first()
