@@ -5,7 +5,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 import numpy as np
 
-from lease_analytics.streaming import estimates_from_counts, stream_implied_start_frequencies
+from lease_analytics.streaming import estimates_from_counts, stream_implied_start_frequencies, stream_lease_estimates
 from lease_analytics.sources.tables import new_table_path
 from test_estimators import SCHEMA, sale_rows
 
@@ -46,3 +46,22 @@ def test_frequency_stream_equals_batch_counts(spark):
     # a rerun from the checkpoint with no new files changes nothing
     again = stream_implied_start_frequencies(spark, landing, f"{base}/out", f"{base}/ckpt")
     assert {(r["street_name"], r["implied_start"] - 24000): r["n"] for r in again.collect()} == counts
+
+
+def test_estimate_stream_equals_batch_estimates(spark):
+    from lease_analytics.plans.estimates import estimate_all_methods
+
+    batches = [
+        sale_rows("S1", "1", [0, 0, 1, 3]),
+        sale_rows("S1", "1", [4, 5]) + sale_rows("S2", "9", [2, 2, 7]),
+        sale_rows("S2", "9", [8, 9]) + sale_rows(None, "9", [1]),
+    ]
+    landing = new_table_path(spark, "landing")
+    for rows in batches:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    base = new_table_path(spark, "stream")
+    got = stream_lease_estimates(spark, landing, f"{base}/out", f"{base}/ckpt")
+    every = spark.createDataFrame([r for rows in batches for r in rows], SCHEMA)
+    want = estimate_all_methods(every)
+    as_set = lambda df: {(r["street_name"], r["block"], r["method"], r["lease_start_mth"]) for r in df.collect()}
+    assert as_set(got) == as_set(want)
