@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lease_analytics.functions import months as m
 from lease_analytics.functions.months import index_year
-from lease_analytics.operators.consensus import value_profile
+from lease_analytics.functions.months import round_half_even_ratio
+from lease_analytics.operators.consensus import value_frequencies, value_profile
 from lease_analytics.operators.normalize import observations, require_valid_text
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_from_observations
 from lease_analytics.plans.sql_common import CURRENT_CTES
@@ -169,6 +170,58 @@ def sale_residuals(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def estimate_confidence_by_building(spark: SparkSession, folder: str) -> DataFrame:
+    """Per building, how many sales its weighted_avg estimate rests on and how well they agree.
+
+    Columns: the building keys, ``n_sales`` (sales with an implied start),
+    ``n_distinct_starts``, ``min_start`` and ``max_start`` with their
+    ``spread`` in months, the estimate ``lease_start_mth``, and
+    ``n_within_1`` / ``pct_within_1``: the sales whose implied start lies
+    within one month of the estimate.  Buildings with few sales, a wide spread
+    or a low share are the ones whose estimate deserves a second look.
+
+    Sales are first counted per (building, implied start), map-side combined,
+    so a building with a third of all rows still reduces to one row per
+    distinct start before any per-building work.  A window partitioned by the
+    building attaches the estimate to those counts, and the final aggregation
+    by the same keys reuses that partitioning.
+    """
+    current = read_current(spark, folder)
+    require_valid_text(current)
+    keys = list(KEYS)
+    freq = value_frequencies(observations(current, keys), keys, "implied_start", "n").where(
+        F.col("implied_start").isNotNull()
+    )
+    wk = Window.partitionBy(*keys)
+    with_estimate = freq.select(
+        *keys,
+        "implied_start",
+        "n",
+        F.sum(F.col("implied_start").cast("long") * F.col("n")).over(wk).alias("_sum"),
+        F.sum("n").over(wk).alias("_rows"),
+    ).withColumn(ESTIMATE_COLUMN, round_half_even_ratio("_sum", "_rows"))
+    near = F.abs(F.col("implied_start") - F.col(ESTIMATE_COLUMN)) <= 1
+    per = with_estimate.groupBy(*keys).agg(
+        F.sum("n").cast("long").alias("n_sales"),
+        F.count(F.lit(1)).cast("long").alias("n_distinct_starts"),
+        F.min("implied_start").cast("int").alias("min_start"),
+        F.max("implied_start").cast("int").alias("max_start"),
+        F.first(ESTIMATE_COLUMN).alias(ESTIMATE_COLUMN),
+        F.sum(F.when(near, F.col("n")).otherwise(F.lit(0))).cast("long").alias("n_within_1"),
+    )
+    return per.select(
+        *keys,
+        "n_sales",
+        "n_distinct_starts",
+        "min_start",
+        "max_start",
+        (F.col("max_start") - F.col("min_start")).cast("int").alias("spread"),
+        ESTIMATE_COLUMN,
+        "n_within_1",
+        (F.lit(100.0) * F.col("n_within_1") / F.col("n_sales")).alias("pct_within_1"),
+    )
+
+
 # Residuals of every method per current sale, with the sale's town, flat type and year.
 _RESIDUALS_WIDE = """
 sale_rows AS (
@@ -209,3 +262,18 @@ SELECT method, delta, count(*) AS n FROM scored GROUP BY method, delta"""
 SALE_RESIDUALS_SQL = f"""WITH {CURRENT_CTES}
 SELECT o.month, e.lease_start_mth, o.remaining_lease, CAST(e.lease_start_mth - o.s AS INTEGER) AS delta
 FROM obs_all o LEFT JOIN est_weighted_avg e ON o.street_name = e.street_name AND o.block = e.block"""
+
+# Reference SQL (DuckDB) for the per-building confidence report.
+ESTIMATE_CONFIDENCE_SQL = f"""WITH {CURRENT_CTES},
+valid AS (SELECT street_name, block, s FROM obs WHERE s IS NOT NULL),
+est AS (
+  SELECT street_name, block, CAST(round_even(sum(s)::DOUBLE / count(*), 0) AS INTEGER) AS lease_start_mth
+  FROM valid GROUP BY street_name, block
+)
+SELECT v.street_name, v.block, count(*) AS n_sales, count(DISTINCT v.s) AS n_distinct_starts,
+  CAST(min(v.s) AS INTEGER) AS min_start, CAST(max(v.s) AS INTEGER) AS max_start,
+  CAST(max(v.s) - min(v.s) AS INTEGER) AS spread, e.lease_start_mth,
+  sum(CASE WHEN abs(v.s - e.lease_start_mth) <= 1 THEN 1 ELSE 0 END) AS n_within_1,
+  100.0 * sum(CASE WHEN abs(v.s - e.lease_start_mth) <= 1 THEN 1 ELSE 0 END)::DOUBLE / count(*)::DOUBLE AS pct_within_1
+FROM valid v JOIN est e ON v.street_name = e.street_name AND v.block = e.block
+GROUP BY v.street_name, v.block, e.lease_start_mth"""

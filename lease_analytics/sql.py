@@ -39,6 +39,10 @@ REFERENCE_QUERIES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str
     "scorecard_by_sale_year": (scoring.scorecard_by_sale_year, scoring.SCORECARD_BY_SALE_YEAR_SQL),
     "residual_histogram": (scoring.residual_histogram, scoring.RESIDUAL_HISTOGRAM_SQL),
     "sale_residuals": (scoring.sale_residuals, scoring.SALE_RESIDUALS_SQL),
+    "estimate_confidence_by_building": (
+        scoring.estimate_confidence_by_building,
+        scoring.ESTIMATE_CONFIDENCE_SQL,
+    ),
     "normalize_current_extract": (reports.normalize_current_extract, reports.NORMALIZED_CURRENT_SQL),
     "implied_starts": (reports.implied_starts, reports.IMPLIED_STARTS_SQL),
     "implied_start_frequencies": (reports.implied_start_frequencies, reports.IMPLIED_START_FREQUENCIES_SQL),
