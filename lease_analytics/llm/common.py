@@ -73,3 +73,19 @@ def passes(hashed: Column, bits: Column) -> Column:
     """Whether a hash may be among the keys of a filter."""
     cell = _bit(hashed)
     return F.getbit(F.get(bits, F.shiftright(cell, 6).cast("int")), cell.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+
+def row_name(df: DataFrame) -> Column:
+    """A 64-bit name of a row's whole content; equal rows share it."""
+    return F.xxhash64(*df.columns)
+
+
+def without(df: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
+    """The rows of ``df`` whose 64-bit ``key`` isn't in column ``h`` of ``rejected``.
+
+    Only rows that may be rejected are shuffled; the others stay where they are.
+    """
+    bits = key_filter(rejected)
+    named = df.withColumn("_h", key)
+    unsure = named.filter(passes(F.col("_h"), bits)).join(rejected.select(F.col("h").alias("_h")), "_h", "left_anti")
+    return named.filter(~passes(F.col("_h"), bits)).unionByName(unsure).drop("_h")

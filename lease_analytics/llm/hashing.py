@@ -36,23 +36,29 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def word_hashes(text: bytes) -> np.ndarray:
-    """A 64-bit hash of every white-space separated word of a UTF-8 text, A-Z read as a-z.
+def placed_words(text: bytes, separators: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of a UTF-8 text, A-Z read as a-z, and the byte where it starts.
 
-    One running sum over the bytes gives every word's polynomial hash as a
+    ``separators`` tells for each byte value whether it ends a word.  One
+    running sum over the bytes gives every word's polynomial hash as a
     difference of two sums, so no word is touched one by one.
     """
     data = np.frombuffer(text, dtype=np.uint8)
     inside = np.zeros(len(data) + 2, dtype=np.int8)
-    inside[1:-1] = ~_IS_SPACE[data]
+    inside[1:-1] = ~separators[data]
     edges = np.diff(inside)
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
     if not len(starts):
-        return np.zeros(0, dtype=np.uint64)
+        return np.zeros(0, dtype=np.uint64), starts
     powers, inverses = _powers_up_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * powers[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64))
+    return mixed((sums[ends] - sums[starts]) * inverses[starts] + (ends - starts).astype(np.uint64)), starts
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """The hashes of the white-space separated words of a text."""
+    return placed_words(text, _IS_SPACE)[0]
 
 
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
