@@ -32,7 +32,7 @@ N_BEST = 3
 #: How much worse than the worst piece a character outside the vocabulary is.
 UNKNOWN_PENALTY = 10.0
 #: Units that a worker remembers before it starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 700_000
 #: Longer units are rare and segmented one by one.
 _LONGEST_TOGETHER = 40
 _SPACE = "▁"
@@ -70,8 +70,13 @@ class Vocabulary:
         self.unknown = min(score for _, score in self.pieces.values() if score > -1e8) - UNKNOWN_PENALTY
         alone = "".join(c for c in "\t\n\r" if not any(c in p for p in self.pieces))
         self.unit = re.compile(rf"[{alone}]| *[^ {alone}]+| +" if alone else r" *[^ ]+| +")
-        self.known: dict[str, tuple[tuple[int, ...], float, float]] = {}
         self.table = self._hashed_pieces()
+        self.maybe = np.zeros(1 << 20, dtype=bool)
+        self.maybe[self.table[0] >> np.uint64(44)] = True
+        #: By code point plus one, whether a character is a piece.
+        self.single = np.zeros(0x110001, dtype=bool)
+        self.single[[ord(p) + 1 for p in self.pieces if len(p) == 1]] = True
+        self.forget()
 
     def edges(self, unit: str, end: int) -> Iterator[tuple[int, tuple[int, ...], float]]:
         """(start, piece ids, score) of every way to reach ``end`` in one step."""
@@ -118,46 +123,71 @@ class Vocabulary:
         ids, scores = np.array([f[0] for f in found]), np.array([f[1] for f in found])
         return keys[order], ids[order], scores[order]
 
+    def forget(self) -> None:
+        """Start anew with no remembered units."""
+        self.known: dict[str, int] = {}
+        self.flat, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
+        self.scores, self.gaps = np.zeros(0), np.zeros(0)
+
+    def _remember(self, units: list[str], flat: np.ndarray, lengths: np.ndarray, scores: np.ndarray, gaps: np.ndarray) -> None:
+        self.known.update(zip(units, range(len(self.known), len(self.known) + len(units))))
+        self.flat = np.concatenate((self.flat, flat.astype(np.int32)))
+        self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
+        self.scores, self.gaps = np.concatenate((self.scores, scores)), np.concatenate((self.gaps, gaps))
+
     def learn(self, units: list[str]) -> None:
-        """Remember the best segmentation of many units: the forward pass over all units of one length at once."""
+        """Remember the best segmentation of new units: the forward pass over all units of one length at once."""
         by_length: dict[int, list[str]] = {}
         for unit in units:
             by_length.setdefault(len(unit), []).append(unit)
-        keys, ids, scores = self.table
+        slow = []
         for length, group in by_length.items():
             if length > _LONGEST_TOGETHER or len(group) < 20:
-                self.known.update((u, self.best(u)) for u in group)
-                continue
-            codes, n = _codes(group), len(group)
-            best = np.full((length + 1, n), -1e300)
-            second, came, by = best.copy(), np.zeros((length + 1, n), dtype=np.int64), np.zeros((length + 1, n), dtype=np.int64)
-            best[0] = 0.0
-            odd = np.zeros(n, dtype=bool)
-            for start in range(length):
-                total = np.zeros(n, dtype=np.uint64)
-                for end in range(start + 1, min(length, start + self.longest) + 1):
-                    total = (total + codes[end - 1]) * _MULTIPLIER
-                    at = np.minimum(np.searchsorted(keys, total), len(keys) - 1)
-                    hit = keys[at] == total
-                    if end == start + 1:
-                        odd |= ~hit
-                    rows = np.flatnonzero(hit)
-                    at, score = at[rows], best[start, rows] + scores[at[rows]]
-                    better = score > best[end, rows]
-                    second[end, rows] = np.where(better, best[end, rows], np.maximum(second[end, rows], score))
-                    rows, at = rows[better], at[better]
-                    best[end, rows], came[end, rows], by[end, rows] = score[better], start, ids[at]
-            # Walk back along the best steps of all units together.
-            place, gap, every = np.full(n, length), np.full(n, 1e300), np.arange(n)
-            steps = []
-            while place.any():
-                gap = np.where(place > 0, np.minimum(gap, best[place, every] - second[place, every]), gap)
-                steps.append(np.where(place > 0, by[place, every], -1))
-                place = came[place, every]
-            path = np.array(steps[::-1]).T.tolist()
-            unused = (np.array(steps) < 0).sum(axis=0).tolist()
-            for unit, ids_, skip, score, slack, slow in zip(group, path, unused, best[length].tolist(), gap.tolist(), odd.tolist()):
-                self.known[unit] = self.best(unit) if slow else (tuple(ids_[skip:]), score, slack)
+                slow += group
+            else:
+                slow += self._learn_together(length, group)
+        if slow:
+            ids, scores, gaps = zip(*map(self.best, slow))
+            lengths = np.array([len(i) for i in ids])
+            self._remember(slow, np.fromiter(chain.from_iterable(ids), dtype=np.int32), lengths, np.array(scores), np.array(gaps))
+
+    def _learn_together(self, length: int, group: list[str]) -> list[str]:
+        """Remember the units of ``group``, all of one length; returns those with characters outside the vocabulary."""
+        keys, ids, scores = self.table
+        codes = _codes(group)
+        odd = ~self.single[codes].all(axis=0)
+        rest = [u for u, o in zip(group, odd.tolist()) if o]
+        if rest:
+            group, codes = [u for u, o in zip(group, odd.tolist()) if not o], np.ascontiguousarray(codes[:, ~odd])
+        n = len(group)
+        if not n:
+            return rest
+        best = np.full((length + 1, n), -1e300)
+        second, came, by = best.copy(), np.zeros((length + 1, n), dtype=np.int32), np.zeros((length + 1, n), dtype=np.int32)
+        best[0] = 0.0
+        for start in range(length):
+            total = np.zeros(n, dtype=np.uint64)
+            for end in range(start + 1, min(length, start + self.longest) + 1):
+                total = (total + codes[end - 1]) * _MULTIPLIER
+                rows = np.flatnonzero(self.maybe[total >> np.uint64(44)])
+                looked = total[rows]
+                at = np.minimum(np.searchsorted(keys, looked), len(keys) - 1)
+                hit = keys[at] == looked
+                rows, at = rows[hit], at[hit]
+                score, before = best[start, rows] + scores[at], best[end, rows]
+                better = score > before
+                second[end, rows] = np.where(better, before, np.maximum(second[end, rows], score))
+                rows, at = rows[better], at[better]
+                best[end, rows], came[end, rows], by[end, rows] = score[better], start, ids[at]
+        # Walk back along the best steps of all units together.
+        place, gap, every, steps = np.full(n, length), np.full(n, 1e300), np.arange(n), []
+        while place.any():
+            gap = np.where(place > 0, np.minimum(gap, best[place, every] - second[place, every]), gap)
+            steps.append(np.where(place > 0, by[place, every], -1))
+            place = came[place, every]
+        path = np.array(steps[::-1]).T
+        self._remember(group, path[path >= 0], (path >= 0).sum(axis=1), best[length], gap)
+        return rest
 
     def n_best(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``n`` best segmentations of a unit by A* search from its end, best first."""
@@ -172,35 +202,40 @@ class Vocabulary:
                 heapq.heappush(agenda, (-(scores[start] + score + behind), piece + ids, start, score + behind))
         return out
 
-    def encode_all(self, texts: list[str], n: int = 1) -> list[tuple[list[int], float, list]]:
+    def encode_all(self, texts: list[str], n: int = 1) -> list[tuple[np.ndarray, float, list]]:
         """For each text the best segmentation, its score, and the next ``n`` - 1.
 
         Each of those is its score and the units that it segments otherwise,
         as (place of the unit in the text, piece ids).
         """
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.forget()
         split = [self.unit.findall(" " + text) if text else [] for text in texts]
         self.learn(list(set().union(*split) - self.known.keys()))
         return [self._combined(units, n) for units in split]
 
-    def _combined(self, units: list[str], n: int) -> tuple[list[int], float, list]:
+    def _combined(self, units: list[str], n: int) -> tuple[np.ndarray, float, list]:
         """The ``n`` best segmentations of a text from those of its units."""
         if not units:
-            return [], 0.0, []
-        parts, scores, gaps = zip(*map(self.known.__getitem__, units))
+            return np.zeros(0, dtype=np.int32), 0.0, []
+        rows = np.fromiter(map(self.known.__getitem__, units), dtype=np.int64, count=len(units))
+        lengths = self.ends[rows + 1] - self.ends[rows]
+        until = np.cumsum(lengths)
+        ids = self.flat[np.repeat(self.ends[rows + 1] - until, lengths) + np.arange(until[-1])]
+        total, gaps = float(self.scores[rows].sum()), self.gaps[rows]
         ways = [(0.0, [])]
-        for k in np.argsort(gaps, kind="stable")[: n - 1].tolist() if n > 1 else []:
-            options = [(score - scores[k], ids) for score, ids in _n_best(self, units[k], n) if ids != parts[k]]
-            longer = ways + [(lost + less, [*changed, (k, ids)]) for lost, changed in ways for less, ids in options]
+        few = min(n - 1, len(units))
+        for k in np.argpartition(gaps, few - 1)[:few].tolist() if few else []:
+            best = tuple(ids[until[k] - lengths[k] : until[k]].tolist())
+            options = [(score - self.scores[rows[k]], way) for score, way in _n_best(self, units[k], n) if way != best]
+            longer = ways + [(lost + less, [*changed, (k, way)]) for lost, changed in ways for less, way in options]
             ways = heapq.nlargest(n, longer, key=lambda w: w[0])
-        total = sum(scores)
-        others = [(total + lost, sorted(changed)) for lost, changed in ways if changed]
-        return list(chain.from_iterable(parts)), total, others[: n - 1]
+        others = [(total + float(lost), sorted(changed)) for lost, changed in ways if changed]
+        return ids, total, others[: n - 1]
 
-    def decode(self, ids: list[int]) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of pieces."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "replace")[1:]
+        return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
 @lru_cache(maxsize=50_000)
