@@ -18,7 +18,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +45,17 @@ def _codes(units: list[str]) -> np.ndarray:
     return np.ascontiguousarray(points.reshape(len(units), -1).T).astype(np.uint64) + np.uint64(1)
 
 
+class _Numbered(dict):
+    """Numbers units in the order in which they are first looked up."""
+
+    def __missing__(self, unit: str) -> int:
+        self[unit] = number = len(self)
+        return number
+
+    def all_of(self, units: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, units), dtype=np.int64, count=len(units))
+
+
 class Vocabulary:
     """The pieces and scores of a model file, and segmentation by them."""
 
@@ -70,6 +81,8 @@ class Vocabulary:
         self.unknown = min(score for _, score in self.pieces.values() if score > -1e8) - UNKNOWN_PENALTY
         alone = "".join(c for c in "\t\n\r" if not any(c in p for p in self.pieces))
         self.unit = re.compile(rf"[{alone}]| *[^ {alone}]+| +" if alone else r" *[^ ]+| +")
+        #: By the first bits of a hash, whether a longer piece may begin with it, and whether it may be a piece.
+        self.begun = np.zeros(1 << 20, dtype=bool)
         self.table = self._hashed_pieces()
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.table[0] >> np.uint64(44)] = True
@@ -114,7 +127,8 @@ class Vocabulary:
         hashes, found = [], []
         for pieces in by_length.values():
             total = np.zeros(len(pieces), dtype=np.uint64)
-            for row in _codes(pieces):
+            for k, row in enumerate(_codes(pieces)):
+                self.begun[total >> np.uint64(44)] |= k > 0
                 total = (total + row) * _MULTIPLIER
             hashes.append(total)
             found += [self.pieces[p] for p in pieces]
@@ -125,18 +139,27 @@ class Vocabulary:
 
     def forget(self) -> None:
         """Start anew with no remembered units."""
-        self.known: dict[str, int] = {}
+        self.known = _Numbered()
+        self.place = np.zeros(0, dtype=np.int64)
         self.flat, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
         self.scores, self.gaps = np.zeros(0), np.zeros(0)
 
     def _remember(self, units: list[str], flat: np.ndarray, lengths: np.ndarray, scores: np.ndarray, gaps: np.ndarray) -> None:
-        self.known.update(zip(units, range(len(self.known), len(self.known) + len(units))))
+        self.place[self.known.all_of(units)] = np.arange(len(units)) + len(self.scores)
         self.flat = np.concatenate((self.flat, flat.astype(np.int32)))
         self.ends = np.concatenate((self.ends, self.ends[-1] + np.cumsum(lengths)))
         self.scores, self.gaps = np.concatenate((self.scores, scores)), np.concatenate((self.gaps, gaps))
 
-    def learn(self, units: list[str]) -> None:
-        """Remember the best segmentation of new units: the forward pass over all units of one length at once."""
+    def numbers(self, texts: list[list[str]]) -> list[np.ndarray]:
+        """Where the segmentation of each unit of each text is kept, after learning those not met before."""
+        met = len(self.known)
+        rows = [self.known.all_of(units) for units in texts]
+        self.place = np.concatenate((self.place, np.zeros(len(self.known) - met, dtype=np.int64)))
+        self._learn(list(islice(self.known, met, None)))
+        return [self.place[r] for r in rows]
+
+    def _learn(self, units: list[str]) -> None:
+        """Segment new units: the forward pass over all units of one length at once."""
         by_length: dict[int, list[str]] = {}
         for unit in units:
             by_length.setdefault(len(unit), []).append(unit)
@@ -165,22 +188,28 @@ class Vocabulary:
         best = np.full((length + 1, n), -1e300)
         second, came, by = best.copy(), np.zeros((length + 1, n), dtype=np.int32), np.zeros((length + 1, n), dtype=np.int32)
         best[0] = 0.0
+        every = np.arange(n)
         for start in range(length):
-            total = np.zeros(n, dtype=np.uint64)
-            for end in range(start + 1, min(length, start + self.longest) + 1):
-                total = (total + codes[end - 1]) * _MULTIPLIER
-                rows = np.flatnonzero(self.maybe[total >> np.uint64(44)])
-                looked = total[rows]
+            open_ones, total = every, np.zeros(n, dtype=np.uint64)
+            for end in range(start + 1, length + 1):
+                total = (total + (codes[end - 1] if len(open_ones) == n else codes[end - 1, open_ones])) * _MULTIPLIER
+                top = total >> np.uint64(44)
+                near = np.flatnonzero(self.maybe[top])
+                looked = total[near]
                 at = np.minimum(np.searchsorted(keys, looked), len(keys) - 1)
                 hit = keys[at] == looked
-                rows, at = rows[hit], at[hit]
+                rows, at = open_ones[near[hit]], at[hit]
                 score, before = best[start, rows] + scores[at], best[end, rows]
                 better = score > before
                 second[end, rows] = np.where(better, before, np.maximum(second[end, rows], score))
                 rows, at = rows[better], at[better]
                 best[end, rows], came[end, rows], by[end, rows] = score[better], start, ids[at]
+                longer = np.flatnonzero(self.begun[top])
+                open_ones, total = open_ones[longer], total[longer]
+                if not len(open_ones):
+                    break
         # Walk back along the best steps of all units together.
-        place, gap, every, steps = np.full(n, length), np.full(n, 1e300), np.arange(n), []
+        place, gap, steps = np.full(n, length), np.full(n, 1e300), []
         while place.any():
             gap = np.where(place > 0, np.minimum(gap, best[place, every] - second[place, every]), gap)
             steps.append(np.where(place > 0, by[place, every], -1))
@@ -211,14 +240,12 @@ class Vocabulary:
         if len(self.known) > REMEMBERED:
             self.forget()
         split = [self.unit.findall(" " + text) if text else [] for text in texts]
-        self.learn(list(set().union(*split) - self.known.keys()))
-        return [self._combined(units, n) for units in split]
+        return [self._combined(units, rows, n) for units, rows in zip(split, self.numbers(split))]
 
-    def _combined(self, units: list[str], n: int) -> tuple[np.ndarray, float, list]:
+    def _combined(self, units: list[str], rows: np.ndarray, n: int) -> tuple[np.ndarray, float, list]:
         """The ``n`` best segmentations of a text from those of its units."""
         if not units:
             return np.zeros(0, dtype=np.int32), 0.0, []
-        rows = np.fromiter(map(self.known.__getitem__, units), dtype=np.int64, count=len(units))
         lengths = self.ends[rows + 1] - self.ends[rows]
         until = np.cumsum(lengths)
         ids = self.flat[np.repeat(self.ends[rows + 1] - until, lengths) + np.arange(until[-1])]
