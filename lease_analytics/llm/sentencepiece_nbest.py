@@ -32,7 +32,8 @@ N_BEST = 3
 #: How much worse than the worst piece a character outside the vocabulary is.
 UNKNOWN_PENALTY = 10.0
 #: Units that a worker remembers before it starts anew.
-REMEMBERED = 700_000
+REMEMBERED = 200_000
+_TEXTS_TOGETHER = 100
 #: Longer units are rare and segmented one by one.
 _LONGEST_TOGETHER = 40
 _SPACE = "▁"
@@ -297,8 +298,8 @@ def encode_texts(docs: DataFrame, model_file: str, n_best: int = N_BEST) -> Data
         change = pa.struct([("unit", pa.int32()), ("pieces", pa.list_(pa.int32()))])
         other = pa.struct([("score", pa.float64()), ("changes", pa.list_(change))])
         for whole in batches:
-            for first in range(0, whole.num_rows, 500):
-                batch = whole.slice(first, 500)
+            for first in range(0, whole.num_rows, _TEXTS_TOGETHER):
+                batch = whole.slice(first, _TEXTS_TOGETHER)
                 pieces, scores, others, exact = [], [], [], []
                 texts = batch.column(batch.schema.get_field_index("_text")).to_pylist()
                 for text, (ids, score, ways) in zip(texts, own.encode_all([t or "" for t in texts], n_best)):
