@@ -15,8 +15,8 @@ from lease_analytics.schemas import LEASE_TERM_MONTHS
 # "YYYY-MM", also "YYYY-M" and "YYYY-MM-DD": the first two '-'-separated integers.
 PERIOD_PATTERN = r"^\s*(\d+)\s*-\s*(\d+)\s*(?:-.*)?$"
 
-# "N years MM months", "N years 01 month", "N years" or a bare "N".
-DURATION_PATTERN = r"^\s*(\d+)\s*(?:years\s*(?:(\d+)(?:\s.*)?)?)?$"
+# "N years MM months", "N years 01 month" or "N years".
+DURATION_PATTERN = r"^\s*(\d+)\s+years(?:\s+(\d+)\s+months?)?\s*$"
 
 
 def _col(c) -> Column:

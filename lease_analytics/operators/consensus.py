@@ -165,7 +165,7 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order_by: Sequence) -> D
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def value_profile(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def value_profile(df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """All three consensus values of each group in one pass, with the facts that decide them.
 
     The rows are first counted per (group, value), map-side combined; every
@@ -179,8 +179,12 @@ def value_profile(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     the top frequency), ``longest_median`` (median of the longest run of
     consecutive values, earliest on a tie), ``longest_lo``, ``longest_hi``,
     ``longest_length``, ``n_runs`` and ``n_longest`` (runs tied for longest).
+    With a ``weight`` column each row stands for that many equal rows.
     """
-    freq = value_frequencies(df, keys, value, "_n")
+    if weight is None:
+        freq = value_frequencies(df, keys, value, "_n")
+    else:
+        freq = df.groupBy(*keys, value).agg(F.sum(weight).alias("_n"))
     w = Window.partitionBy(*keys).orderBy(value)
     wk = Window.partitionBy(*keys)
     marked = freq.select(

@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lease_analytics.functions import months as m
-from lease_analytics.operators.consensus import estimate_mode
 from lease_analytics.operators.normalize import normalize_duration, require_valid_text
 from lease_analytics.operators.unions import union_all_columns, union_common_columns
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_all_methods, estimate_lease_starts
@@ -131,23 +130,18 @@ def remaining_lease_at_sale(spark: SparkSession, folder: str) -> DataFrame:
 def buildings_without_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """Buildings of the history that get no estimate because no current sale names them.
 
-    ``legacy_published`` is the building's most frequently published lease
-    commencement (on the month axis), the earliest on a tie.
+    ``legacy_published`` is the building's earliest published lease
+    commencement, on the month axis.
     """
     hist = build_resale_history(spark, folder).where(
         F.col("street_name").isNotNull() & F.col("block").isNotNull()
     )
     orphans = hist.where(F.col(ESTIMATE_COLUMN).isNull())
-    summary = orphans.groupBy(*KEYS).agg(
+    return orphans.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("n_sales"),
         F.min("month").cast("int").alias("first_month"),
         F.max("month").cast("int").alias("last_month"),
-    )
-    published = estimate_mode(
-        orphans.where(F.col("lease_commence_date").isNotNull()), list(KEYS), "lease_commence_date", "legacy_published"
-    )
-    return summary.join(published, list(KEYS), "left").select(
-        "street_name", "block", "n_sales", "first_month", "last_month", "legacy_published"
+        F.min("lease_commence_date").alias("legacy_published"),
     )
 
 
@@ -166,16 +160,8 @@ BUILDINGS_WITHOUT_ESTIMATE_SQL = f"""WITH {CURRENT_CTES}, {HISTORY_CTES},
 orphans AS (
   SELECT * FROM history
   WHERE street_name IS NOT NULL AND block IS NOT NULL AND lease_start_mth IS NULL
-),
-pub AS (
-  SELECT street_name, block, lease_commence_date AS p FROM (
-    SELECT street_name, block, lease_commence_date,
-           row_number() OVER (PARTITION BY street_name, block ORDER BY count(*) DESC, lease_commence_date ASC) AS rn
-    FROM orphans WHERE lease_commence_date IS NOT NULL
-    GROUP BY street_name, block, lease_commence_date
-  ) WHERE rn = 1
 )
 SELECT o.street_name, o.block, count(*) AS n_sales, CAST(min(o.month) AS INTEGER) AS first_month,
-       CAST(max(o.month) AS INTEGER) AS last_month, CAST(any_value(p.p) AS INTEGER) AS legacy_published
-FROM orphans o LEFT JOIN pub p ON o.street_name = p.street_name AND o.block = p.block
+       CAST(max(o.month) AS INTEGER) AS last_month, CAST(min(o.lease_commence_date) AS INTEGER) AS legacy_published
+FROM orphans o
 GROUP BY o.street_name, o.block"""

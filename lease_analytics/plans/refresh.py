@@ -46,6 +46,8 @@ from lease_analytics.sources.tables import (
     to_stored,
 )
 
+_LOAD = "initial-load"
+
 LOG_SCHEMA = StructType(
     [
         StructField("run_id", StringType()),
@@ -53,6 +55,7 @@ LOG_SCHEMA = StructType(
         StructField("mark", IntegerType()),
         StructField("after", LongType()),
         StructField("appended", LongType()),
+        StructField("batch", StringType()),
     ]
 )
 
@@ -63,7 +66,7 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, identity: Sequence[str])
     A left anti join: one stored copy hides every equal incoming copy, and
     equal unseen copies all survive.
     """
-    right = stored.select(*[F.col(c).alias(f"_r_{c}") for c in identity]).distinct()
+    right = stored.select(*[F.col(c).alias(f"_r_{c}") for c in identity])
     cond = None
     for c in identity:
         e = incoming[c].eqNullSafe(right[f"_r_{c}"])
@@ -73,7 +76,7 @@ def unseen_rows(incoming: DataFrame, stored: DataFrame, identity: Sequence[str])
 
 def matched_rows(incoming: DataFrame, stored: DataFrame, identity: Sequence[str]) -> DataFrame:
     """Incoming rows whose identity columns equal at least one stored row (null-safe semi join)."""
-    right = stored.select(*[F.col(c).alias(f"_r_{c}") for c in identity]).distinct()
+    right = stored.select(*[F.col(c).alias(f"_r_{c}") for c in identity])
     cond = None
     for c in identity:
         e = incoming[c].eqNullSafe(right[f"_r_{c}"])
@@ -128,11 +131,51 @@ def _read_log(spark: SparkSession, table: str) -> DataFrame:
         raise
 
 
-def _write_log(spark: SparkSession, table: str, run_id: str, phase: str, mark, after: int, appended=None) -> None:
-    row = [(run_id, phase, mark, int(after), None if appended is None else int(appended))]
+def _write_log(
+    spark: SparkSession, table: str, run_id: str, phase: str, mark, after: int, appended=None, batch: str | None = None
+) -> None:
+    row = [(run_id, phase, mark, int(after), None if appended is None else int(appended), batch)]
     spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_path(table))
 
 
+def stage_batch(spark: SparkSession, table: str, run_id: str, rows: DataFrame, mark: int | None, after: int) -> DataFrame:
+    """Write a run's numbered rows beside the table, then log the run as started; return the written rows.
+
+    From here on the run can be finished by whoever comes next, without
+    planning it again from a snapshot that may have changed.
+    """
+    path = f"{table.rstrip('/')}/_batches/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    _write_log(spark, table, run_id, "started", mark, after, batch=path)
+    return read_table(spark, path)
+
+
+def is_started(spark: SparkSession, table: str, run_id: str) -> bool:
+    """Whether a run has staged its rows."""
+    return not _read_log(spark, table).where((F.col("run_id") == run_id) & (F.col("phase") == "started")).isEmpty()
+
+
+def is_committed(spark: SparkSession, table: str, run_id: str) -> bool:
+    """Whether a run's rows are all in the table."""
+    return not _read_log(spark, table).where((F.col("run_id") == run_id) & (F.col("phase") == "committed")).isEmpty()
+
+
+def publish_unfinished(spark: SparkSession, table: str) -> int:
+    """Append what stopped runs had staged but not yet written, and commit them; return the rows appended.
+
+    A table has one writer at a time, so at most one run is unfinished.
+    """
+    log = _read_log(spark, table)
+    done = log.where(F.col("phase") == "committed").select("run_id")
+    total = 0
+    for run in log.where(F.col("phase") == "started").join(done, "run_id", "left_anti").collect():
+        written = read_table(spark, table).where(F.col(ID_COLUMN) > F.lit(run["after"])).select(ID_COLUMN)
+        n = append_rows(read_table(spark, run["batch"]).join(written, ID_COLUMN, "left_anti"), table)
+        _write_log(spark, table, run["run_id"], "committed", run["mark"], run["after"], n)
+        total += n
+    return total
+
+
 @dataclass
 class RefreshRun:
     """A refresh in progress: its log entry and the batch it appends."""
@@ -141,40 +184,18 @@ class RefreshRun:
     mark: int | None
     after: int
     batch: DataFrame
-    resumed: bool
-
-
-def _pending(spark: SparkSession, table: str):
-    log = _read_log(spark, table)
-    started = log.where(F.col("phase") == "started")
-    done = log.where(F.col("phase") == "committed").select("run_id")
-    rows = started.join(done, "run_id", "left_anti").collect()
-    return rows[0] if rows else None
 
 
 def start_refresh(
     spark: SparkSession, snapshot: DataFrame, table: str, identity: Sequence[str] = PAYLOAD_COLUMNS
 ) -> RefreshRun:
-    """Resolve the mark and the largest id, log them, and plan the batch.
-
-    If an earlier run stopped before committing, its mark and ids are reused
-    and the batch is planned against the table as it stood then; rows that
-    run already wrote are left out.
-    """
+    """Resolve the mark and the largest id, plan the batch and stage it."""
     ensure_table(spark, table)
     stored = read_table(spark, table)
-    pending = _pending(spark, table)
-    if pending is not None:
-        mark, after = pending["mark"], int(pending["after"])
-        before = stored.where(F.col(ID_COLUMN) <= F.lit(after))
-        batch = plan_refresh(before, snapshot, mark, after, identity)
-        written = stored.where(F.col(ID_COLUMN) > F.lit(after)).select(ID_COLUMN)
-        batch = batch.join(written, ID_COLUMN, "left_anti")
-        return RefreshRun(pending["run_id"], mark, after, batch, True)
     mark, after = high_water(stored)
     run_id = uuid.uuid4().hex
-    _write_log(spark, table, run_id, "started", mark, after)
-    return RefreshRun(run_id, mark, after, plan_refresh(stored, snapshot, mark, after, identity), False)
+    batch = stage_batch(spark, table, run_id, plan_refresh(stored, snapshot, mark, after, identity), mark, after)
+    return RefreshRun(run_id, mark, after, batch)
 
 
 def finish_refresh(spark: SparkSession, table: str, run: RefreshRun) -> int:
@@ -195,24 +216,30 @@ def incremental_refresh(
 
     Invalid month or remaining-lease text anywhere in the snapshot fails the
     refresh before anything is written.  With an empty table every row is
-    appended.
+    appended.  A run that stopped earlier is finished first, from the rows it
+    had staged.
     """
     if validate:
         require_valid_text(snapshot)
-    run = start_refresh(spark, snapshot, table, identity)
-    return finish_refresh(spark, table, run)
+    ensure_table(spark, table)
+    finished = publish_unfinished(spark, table)
+    return finished + finish_refresh(spark, table, start_refresh(spark, snapshot, table, identity))
 
 
 def initial_load(spark: SparkSession, legacy: Sequence[DataFrame], current: DataFrame, table: str) -> int:
     """Write the whole history into a new or empty table with ids 1..n; return the count.
 
-    A table that already holds rows is refused and left unchanged.
+    A table that already holds rows is refused and left unchanged, unless a
+    stopped load left them: then that load is finished.
     """
-    history = build_history(legacy, current, "weighted_avg")
     ensure_table(spark, table)
+    if is_started(spark, table, _LOAD) and not is_committed(spark, table, _LOAD):
+        publish_unfinished(spark, table)
+        return read_table(spark, table).count()
     if not read_table(spark, table).limit(1).isEmpty():
         raise ValueError(f"table at {table} already holds rows; the initial load only fills an empty table")
-    return append_rows(to_stored(history, 0), table)
+    history = to_stored(build_history(legacy, current, "weighted_avg"), 0)
+    return finish_refresh(spark, table, RefreshRun(_LOAD, None, 0, stage_batch(spark, table, _LOAD, history, None, 0)))
 
 
 def source_identity() -> list[str]:
@@ -311,8 +338,8 @@ def replay_monthly(spark: SparkSession, current: DataFrame, table: str) -> int:
     the mark month.  The mark and the largest id are read from the table
     once; after that each append reports how many rows it wrote and the
     newest month among them, which is all the next month needs.  A replay
-    that stopped is resumed: an unfinished month is completed with the ids
-    it started with, and committed months are not repeated.
+    that stopped is resumed: an unfinished month is completed from the rows
+    it had staged, and committed months are not repeated.
     """
     require_valid_text(current)
     month = m.period_index("month")
@@ -320,28 +347,20 @@ def replay_monthly(spark: SparkSession, current: DataFrame, table: str) -> int:
     if bounds["lo"] is None:
         return 0
     ensure_table(spark, table)
-    total = 0
-    pending = _pending(spark, table)
-    if pending is not None:
-        if not str(pending["run_id"]).startswith("replay-"):
-            raise ValueError("the table has an unfinished refresh that is not part of a replay")
-        mi = int(str(pending["run_id"]).split("-", 1)[1])
-        run = start_refresh(spark, current.where(month <= F.lit(mi)), table)
-        total += finish_refresh(spark, table, run)
-    log = _read_log(spark, table).where(F.col("phase") == "committed").select("run_id").collect()
-    done = [int(r[0].split("-", 1)[1]) for r in log if str(r[0]).startswith("replay-")]
-    first = max(done) + 1 if done else int(bounds["lo"])
+    total = publish_unfinished(spark, table)
+    replayed = _read_log(spark, table).where("phase = 'committed' and run_id like 'replay-%'")
+    last = replayed.agg(F.max(F.substring_index("run_id", "-", -1).cast("int"))).first()[0]
+    first = int(bounds["lo"]) if last is None else last + 1
     if first > int(bounds["hi"]):
         return total
     facts, parts = replay_sources(spark, current)
     mark, after = high_water(read_table(spark, table))
     for mi in range(first, int(bounds["hi"]) + 1):
         run_id = f"replay-{mi}"
-        _write_log(spark, table, run_id, "started", mark, after)
         rows = facts.where(F.col("month") <= F.lit(mi))
         candidates = since_high_water(attach_estimates(rows, snapshot_estimates(parts, mi)), mark)
         fresh = unseen_rows(candidates.select(*PAYLOAD_COLUMNS), mark_month_rows(spark, table, mark), PAYLOAD_COLUMNS)
-        n, top = append_rows_observed(to_stored(fresh, after), table)
+        n, top = append_rows_observed(stage_batch(spark, table, run_id, to_stored(fresh, after), mark, after), table)
         _write_log(spark, table, run_id, "committed", mark, after, n)
         total += n
         after += n

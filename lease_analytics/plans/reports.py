@@ -118,19 +118,16 @@ def estimate_ties_report(spark: SparkSession, folder: str) -> DataFrame:
 def published_vs_estimated_start(spark: SparkSession, folder: str) -> DataFrame:
     """Each building's published lease commencement beside its estimated lease start.
 
-    ``published`` is the building's most frequently published commencement
-    year on the month axis (``12 * year``, the earliest on a tie);
-    ``n_published_years`` counts the distinct years its sales publish;
-    ``gap = estimate - published``.
+    ``published`` is the earliest commencement year that the building's sales
+    publish, on the month axis (``12 * year``); ``n_published_years`` counts
+    the distinct years; ``gap = estimate - published``.
     """
     current = read_current(spark, folder)
     require_valid_text(current)
-    years = current.select(*_KEYS, m.year_index("lease_commence_date").alias("published_index"))
-    freq = consensus.value_frequencies(years.where(F.col("published_index").isNotNull()), _KEYS, "published_index", "_n")
-    published = freq.groupBy(*_KEYS).agg(
-        F.max(F.struct(F.col("_n").alias("c"), (-F.col("published_index")).alias("neg"))).alias("_b"),
-        F.count(F.lit(1)).cast("int").alias("n_published_years"),
-    ).select(*_KEYS, (-F.col("_b.neg")).cast("int").alias("published"), "n_published_years")
+    years = current.select(*_KEYS, m.year_index("lease_commence_date").alias("_year")).distinct()
+    published = years.groupBy(*_KEYS).agg(
+        F.min("_year").alias("published"), F.count("_year").cast("int").alias("n_published_years")
+    )
     est = estimate_lease_starts(current, "weighted_avg", validate=False).withColumnRenamed(ESTIMATE_COLUMN, "estimate")
     both = est.join(published, _KEYS, "left")
     return both.select(
@@ -198,10 +195,13 @@ TEXT_CHECKS = (
 )
 
 
+_OUTER_SPACE = r"^\s|\s$"
+
+
 def text_check_flags(df: DataFrame) -> list[F.Column]:
     """Per-row flags of the six row-level text checks, in ``TEXT_CHECKS`` order."""
     street, block = F.col("street_name"), F.col("block")
-    untrimmed = F.coalesce(street != F.trim(street), F.lit(False)) | F.coalesce(block != F.trim(block), F.lit(False))
+    untrimmed = F.coalesce(street.rlike(_OUTER_SPACE), F.lit(False)) | F.coalesce(block.rlike(_OUTER_SPACE), F.lit(False))
     return [
         (~m.period_is_valid("month")).alias("bad_month"),
         (~m.duration_is_valid("remaining_lease")).alias("bad_remaining_lease"),
@@ -313,21 +313,42 @@ def vintage_period_violations(spark: SparkSession, folder: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def approx_buildings_per_town(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
-    """Approximate distinct buildings per town over all extracts, with exact row counts.
+def approx_buildings_per_town(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buildings per town over all extracts, with row counts.
 
-    A HyperLogLog++ sketch per town keeps memory fixed however many
-    buildings there are.
+    Sales are first counted per town and building, which leaves so few rows
+    that the count can be exact and needs no sketch.
     """
     entries = read_catalog(spark, folder)
     frames = [scan_snapshot(spark, e.path, e.schema).select("town", *_KEYS) for e in entries]
-    rows = reduce(DataFrame.unionByName, frames)
-    building = F.when(
-        F.col("street_name").isNotNull() & F.col("block").isNotNull(), F.struct("street_name", "block")
+    per = reduce(DataFrame.unionByName, frames).groupBy("town", *_KEYS).agg(F.count(F.lit(1)).alias("n"))
+    named = F.col("street_name").isNotNull() & F.col("block").isNotNull()
+    return per.groupBy("town").agg(F.count(F.when(named, 1)).alias("approx_buildings"), F.sum("n").alias("n_rows"))
+
+
+def price_per_sqm_by_town_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and mean price per square metre by town and sale month over all extracts.
+
+    Sales without a price or a positive floor area are left out; a null town
+    is a group of its own.
+    """
+    entries = read_catalog(spark, folder)
+    columns = ["town", "month", "resale_price", "floor_area_sqm"]
+    sales = reduce(DataFrame.unionByName, [scan_snapshot(spark, e.path, e.schema).select(*columns) for e in entries])
+    priced = sales.select(
+        "town",
+        m.period_index("month").alias("month"),
+        F.when(F.col("floor_area_sqm") > 0, F.col("resale_price") / F.col("floor_area_sqm")).alias("price"),
     )
-    return rows.groupBy("town").agg(
-        F.approx_count_distinct(building, rsd).cast("long").alias("approx_buildings"),
-        F.count(F.lit(1)).cast("long").alias("n_rows"),
+    # Filtered after grouping, so that a bad month fails even on a sale without a price.
+    return (
+        priced.groupBy("town", "month")
+        .agg(
+            F.count("price").alias("n_sales"),
+            F.median("price").alias("median_price_per_sqm"),
+            F.avg("price").alias("mean_price_per_sqm"),
+        )
+        .filter("n_sales > 0")
     )
 
 
@@ -349,14 +370,15 @@ def estimate_stability(current: DataFrame) -> DataFrame:
     est = cum.withColumn("_after", m.round_half_even_ratio("_cs", "_cc"))
     est = est.withColumn("_before", F.lag("_after").over(Window.partitionBy(*_KEYS).orderBy("month")))
     moves = est.groupBy("month").agg(
-        F.count(F.lit(1)).alias("n_buildings"),
         F.sum(F.when(F.col("_before").isNull(), 1).otherwise(0)).alias("n_new"),
         F.sum(F.when(F.col("_before").isNotNull() & (F.col("_before") != F.col("_after")), 1).otherwise(0)).alias(
             "n_moved"
         ),
     )
     sales = obs.groupBy("month").agg(F.count(F.lit(1)).alias("n_sales"))
-    out = sales.join(moves, "month", "left")
+    # One row per month: every building counts from its first month on.
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    out = sales.join(moves, "month", "left").withColumn("n_buildings", F.sum("n_new").over(so_far))
     return out.select(
         F.col("month").cast("int").alias("month"),
         F.col("n_sales").cast("long").alias("n_sales"),
@@ -367,13 +389,18 @@ def estimate_stability(current: DataFrame) -> DataFrame:
 
 
 def estimate_stability_over_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    """For each sale month, buildings with a sale that month, new ones and ones whose estimate moved."""
+    """For each sale month, buildings with an estimate by then, new ones and ones whose estimate moved."""
     current = read_current(spark, folder)
     require_valid_text(current)
     return estimate_stability(current)
 
 
 # Reference SQL (DuckDB) for the reports.
+_ALL_SALES = " UNION ALL ".join(
+    f"SELECT month, town, street_name, block, resale_price, floor_area_sqm FROM {t}"
+    for t in ("resale_1990s", "resale_2000s", "resale_2012", "resale_2015", "resale_current")
+)
+
 NORMALIZED_CURRENT_SQL = f"WITH {CURRENT_CTES} SELECT {SOURCE_COLUMNS_SQL} FROM cur"
 
 IMPLIED_STARTS_SQL = f"""WITH {CURRENT_CTES}
@@ -412,16 +439,13 @@ JOIN est_mode m ON w.street_name = m.street_name AND w.block = m.block"""
 
 PUBLISHED_VS_ESTIMATED_SQL = f"""WITH {CURRENT_CTES},
 pub AS (
-  SELECT street_name, block, lease_commence_date AS p, count(*) AS n,
-         count(*) OVER (PARTITION BY street_name, block) AS years,
-         row_number() OVER (PARTITION BY street_name, block ORDER BY count(*) DESC, lease_commence_date ASC) AS rn
-  FROM cur WHERE street_name IS NOT NULL AND block IS NOT NULL AND lease_commence_date IS NOT NULL
-  GROUP BY street_name, block, lease_commence_date
+  SELECT street_name, block, min(lease_commence_date) AS p, count(DISTINCT lease_commence_date) AS years
+  FROM cur GROUP BY street_name, block
 )
 SELECT e.street_name, e.block, CAST(p.p AS INTEGER) AS published,
        CAST(coalesce(p.years, 0) AS INTEGER) AS n_published_years, e.lease_start_mth AS estimate,
        CAST(e.lease_start_mth - p.p AS INTEGER) AS gap
-FROM est_weighted_avg e LEFT JOIN pub p ON e.street_name = p.street_name AND e.block = p.block AND p.rn = 1"""
+FROM est_weighted_avg e LEFT JOIN pub p ON e.street_name = p.street_name AND e.block = p.block"""
 
 LATEST_SALE_SQL = f"""WITH {CURRENT_CTES}
 SELECT {SOURCE_COLUMNS_SQL}, lease_start_mth FROM (
@@ -440,10 +464,11 @@ GROUP BY ALL HAVING count(*) >= 2"""
 VALIDATE_CURRENT_SQL = r"""WITH flags AS (
   SELECT
     NOT coalesce(regexp_matches(month, '^\s*(\d+)\s*-\s*(\d+)\s*(?:-.*)?$'), false) AS bad_month,
-    NOT coalesce(regexp_matches(remaining_lease, '^\s*(\d+)\s*(?:years\s*(?:(\d+)(?:\s.*)?)?)?$'), false)
+    NOT coalesce(regexp_matches(remaining_lease, '^\s*(\d+)\s+years(?:\s+(\d+)\s+months?)?\s*$'), false)
       AS bad_remaining_lease,
     (street_name IS NULL OR block IS NULL) AS null_key,
-    (coalesce(street_name <> trim(street_name), false) OR coalesce(block <> trim(block), false)) AS untrimmed_key,
+    (coalesce(regexp_matches(street_name, '^\s|\s$'), false) OR coalesce(regexp_matches(block, '^\s|\s$'), false))
+      AS untrimmed_key,
     coalesce(street_name <> upper(street_name), false) AS not_upper_street,
     flat_model IS NULL AS null_flat_model
   FROM resale_current
@@ -501,10 +526,23 @@ moves AS (
   SELECT *, lag(after_est) OVER (PARTITION BY street_name, block ORDER BY month) AS before_est FROM cum
 ),
 by_month AS (
-  SELECT month, count(*) AS n_buildings, sum(CASE WHEN before_est IS NULL THEN 1 ELSE 0 END) AS n_new,
+  SELECT month, sum(CASE WHEN before_est IS NULL THEN 1 ELSE 0 END) AS n_new,
          sum(CASE WHEN before_est IS NOT NULL AND before_est <> after_est THEN 1 ELSE 0 END) AS n_moved
   FROM moves GROUP BY month
 )
-SELECT s.month, s.n_sales, CAST(coalesce(b.n_buildings, 0) AS BIGINT) AS n_buildings,
+SELECT s.month, s.n_sales,
+       (SELECT count(*) FROM (SELECT DISTINCT street_name, block FROM per WHERE month <= s.month)) AS n_buildings,
        CAST(coalesce(b.n_new, 0) AS BIGINT) AS n_new, CAST(coalesce(b.n_moved, 0) AS BIGINT) AS n_moved
 FROM (SELECT month, count(*) AS n_sales FROM obs_all GROUP BY month) s LEFT JOIN by_month b ON s.month = b.month"""
+
+
+BUILDINGS_PER_TOWN_SQL = f"""WITH sales AS ({_ALL_SALES})
+SELECT town, count(DISTINCT CASE WHEN street_name IS NOT NULL AND block IS NOT NULL THEN (street_name, block) END)
+         AS approx_buildings, count(*) AS n_rows
+FROM sales GROUP BY town"""
+
+PRICE_PER_SQM_SQL = f"""WITH sales AS ({_ALL_SALES})
+SELECT town, CAST({MONTH_INDEX.format(c="month")} AS INTEGER) AS month, count(*) AS n_sales,
+       median(resale_price / floor_area_sqm) AS median_price_per_sqm,
+       avg(resale_price / floor_area_sqm) AS mean_price_per_sqm
+FROM sales WHERE resale_price IS NOT NULL AND floor_area_sqm > 0 GROUP BY ALL"""

@@ -110,6 +110,28 @@ def estimator_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return score(_residuals(spark, folder))
 
 
+def scorecard_out_of_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The scorecard over sales that the estimates were not fitted to.
+
+    Every month's sales are compared with estimates from earlier months only,
+    so neither a sale nor others of its month affect what it is scored against.
+    Sales are first counted per building, month and implied start; only those
+    counts meet the building's later months.
+    """
+    current = read_current(spark, folder)
+    require_valid_text(current)
+    keys = list(KEYS)
+    obs = observations(current, KEYS).where(F.col("street_name").isNotNull() & F.col("block").isNotNull())
+    counts = obs.groupBy(*keys, "month", "implied_start").agg(F.count(F.lit(1)).alias("_w"))
+    later = obs.select(*keys, F.col("month").alias("_at")).distinct()
+    earlier = counts.join(later, keys).where(F.col("month") < F.col("_at"))
+    known = value_profile(earlier, [*keys, "_at"], "implied_start", weight="_w").select(*keys, F.col("_at").alias("month"), *METHODS)
+    deltas = F.array(*[F.struct(F.lit(x).alias("method"), (F.col(x) - F.col("implied_start")).alias("delta")) for x in METHODS])
+    scored = score(obs.join(known, [*keys, "month"]).select(F.explode(deltas).alias("_r")).select("_r.method", "_r.delta"))
+    methods = spark.createDataFrame([(x,) for x in METHODS], "method string")
+    return methods.join(scored, "method", "left").fillna(0, ["n"])
+
+
 def scorecard_by_town(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard per method and town."""
     return score(_residuals(spark, folder, ["town"]), ["town"]).select(
@@ -161,7 +183,7 @@ def sale_residuals(spark: SparkSession, folder: str) -> DataFrame:
     require_valid_text(current)
     obs = observations(current, KEYS)
     est = estimate_from_observations(obs, "weighted_avg")
-    joined = obs.join(est, list(KEYS), "left")
+    joined = obs.join(est, list(KEYS))
     return joined.select(
         "month",
         ESTIMATE_COLUMN,
@@ -261,7 +283,7 @@ SELECT method, delta, count(*) AS n FROM scored GROUP BY method, delta"""
 
 SALE_RESIDUALS_SQL = f"""WITH {CURRENT_CTES}
 SELECT o.month, e.lease_start_mth, o.remaining_lease, CAST(e.lease_start_mth - o.s AS INTEGER) AS delta
-FROM obs_all o LEFT JOIN est_weighted_avg e ON o.street_name = e.street_name AND o.block = e.block"""
+FROM obs_all o JOIN est_weighted_avg e ON o.street_name = e.street_name AND o.block = e.block"""
 
 # Reference SQL (DuckDB) for the per-building confidence report.
 ESTIMATE_CONFIDENCE_SQL = f"""WITH {CURRENT_CTES},

@@ -14,6 +14,7 @@ stream counts them and copies them to a quarantine folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from lease_analytics.functions import months as m
 from lease_analytics.plans.audits import fingerprint
-from lease_analytics.plans.refresh import _pending, _read_log, _write_log, unseen_rows
+from lease_analytics.plans.refresh import RefreshRun, finish_refresh, is_committed, publish_unfinished, stage_batch, unseen_rows
 from lease_analytics.plans.reports import TEXT_CHECKS, checks_as_rows, text_check_flags
 from lease_analytics.schemas import (
     CURRENT_SCHEMA,
@@ -36,7 +37,7 @@ from lease_analytics.schemas import (
     PAYLOAD_COLUMNS,
     SOURCE_COLUMNS,
 )
-from lease_analytics.sources.tables import append_rows, ensure_table, high_water, read_table, to_stored
+from lease_analytics.sources.tables import ensure_table, high_water, read_table, to_stored
 
 _KEYS = list(KEYS)
 
@@ -51,15 +52,16 @@ def sale_stream(spark: SparkSession, landing: str, files_per_batch: int = 1) ->
 
 
 def parsed_observations(sales: DataFrame) -> DataFrame:
-    """Keyed sales with valid text, as (keys, month, remaining_lease, implied_start); others are left out."""
-    ok = m.period_is_valid("month") & m.duration_is_valid("remaining_lease")
+    """Keyed sales as (keys, month, remaining_lease, implied_start).
+
+    Invalid text stops the stream, naming the value.  The condition reads the
+    parsed values first, so a bad value is found on a sale without a key too.
+    """
+    rows = sales.select(
+        *_KEYS, m.period_index("month").alias("month"), m.duration_months("remaining_lease").alias("remaining_lease")
+    ).withColumn("implied_start", m.implied_start("month", "remaining_lease", LEASE_TERM_MONTHS))
     keyed = F.col("street_name").isNotNull() & F.col("block").isNotNull()
-    rows = sales.where(ok & keyed).select(
-        *_KEYS,
-        m.period_index_unchecked("month").alias("month"),
-        m.duration_months_unchecked("remaining_lease").alias("remaining_lease"),
-    )
-    return rows.withColumn("implied_start", m.implied_start("month", "remaining_lease", LEASE_TERM_MONTHS))
+    return rows.where(F.when(F.col("implied_start").isNotNull(), keyed))
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -339,36 +341,32 @@ def stream_refresh_append(
 ) -> DataFrame:
     """Append arriving sales to the stored table micro-batch by micro-batch; return the appended rows.
 
-    Each micro-batch keeps its valid rows whose eleven source columns equal no
+    Invalid text stops the stream, naming the value.  Each micro-batch keeps the rows whose eleven source columns equal no
     stored row of the same months, gives them the building's mean lease start
     over every sale seen so far, numbers them after the largest stored id and
     appends them.  Running per-building sums and counts are kept beside the
-    table, one snapshot per batch.  Batches are logged like refreshes: a
-    committed batch is skipped on replay, and an interrupted one is finished
-    with the ids it started with.
+    table, one snapshot per batch.  Batches are staged and logged like
+    refreshes: a committed batch is skipped on replay, and an interrupted one
+    is finished from its staged rows.
     """
     ensure_table(spark, table)
     _, start_top = high_water(read_table(spark, table))
-    running_dir = f"{table.rstrip('/')}/_running_estimates"
+    # A stream is known by its checkpoint, so two streams into one table don't take each other's batches for theirs.
+    stream = uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]
+    running_dir = f"{table.rstrip('/')}/_running_estimates/{stream}"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        run_id = f"stream-{int(batch_id)}"
-        log = _read_log(spark, table)
-        if not log.where((F.col("run_id") == run_id) & (F.col("phase") == "committed")).isEmpty():
+        run_id = f"stream-{stream}-{int(batch_id)}"
+        publish_unfinished(spark, table)
+        if is_committed(spark, table, run_id):
             return
-        pending = _pending(spark, table)
         stored = read_table(spark, table)
-        if pending is not None and pending["run_id"] == run_id:
-            after = int(pending["after"])
-        else:
-            _, after = high_water(stored)
-            _write_log(spark, table, run_id, "started", None, after)
-        ok = m.period_is_valid("month") & m.duration_is_valid("remaining_lease")
-        rows = batch.where(ok).select(
-            m.period_index_unchecked("month").alias("month"),
+        mark, after = high_water(stored)
+        rows = batch.select(
+            m.period_index("month").alias("month"),
             *[c for c in SOURCE_COLUMNS if c not in ("month", "remaining_lease", "lease_commence_date")],
             m.year_index("lease_commence_date").alias("lease_commence_date"),
-            m.duration_months_unchecked("remaining_lease").alias("remaining_lease"),
+            m.duration_months("remaining_lease").alias("remaining_lease"),
         )
         obs = rows.where(F.col("street_name").isNotNull() & F.col("block").isNotNull()).select(
             *_KEYS, m.implied_start("month", "remaining_lease", LEASE_TERM_MONTHS).alias("s")
@@ -390,10 +388,8 @@ def stream_refresh_append(
         same_months = stored.where(F.col(ID_COLUMN) <= F.lit(after)).join(months, "month", "left_semi")
         unseen = unseen_rows(rows, same_months, list(SOURCE_COLUMNS))
         payload = unseen.join(est, _KEYS, "left").select(*PAYLOAD_COLUMNS)
-        numbered = to_stored(payload, after)
-        already = stored.where(F.col(ID_COLUMN) > F.lit(after)).select(ID_COLUMN)
-        n = append_rows(numbered.join(already, ID_COLUMN, "left_anti"), table)
-        _write_log(spark, table, run_id, "committed", None, after, n)
+        staged = stage_batch(spark, table, run_id, to_stored(payload, after), mark, after)
+        finish_refresh(spark, table, RefreshRun(run_id, mark, after, staged))
 
     _run(sale_stream(spark, landing, files_per_batch).writeStream.foreachBatch(handle), checkpoint)
     return read_table(spark, table).where(F.col(ID_COLUMN) > F.lit(start_top))

@@ -1,6 +1,5 @@
 """The approximate profiles stay within their stated error of the exact figures."""
 
-import math
 import os
 from collections import defaultdict
 
@@ -24,7 +23,7 @@ def test_buildings_per_town_close_to_exact(spark, data_root):
     for town, (approx, n) in got.items():
         assert n == rows[town]
         true = len(exact[town])
-        assert abs(approx - true) <= max(2, math.ceil(0.03 * true)), (town, approx, true)
+        assert approx == true, town
 
 
 def test_residual_quantiles_within_rank_error(spark, data_root):

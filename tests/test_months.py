@@ -30,10 +30,8 @@ def test_period_index_rejects(spark, text):
     "text,expected",
     [
         ("61 years 04 months", 736),
-        ("61 years 04 days", 736),
         ("61 years 01 month", 733),
         ("61 years", 732),
-        ("61", 732),
         ("61 years 14 months", 746),
     ],
 )
@@ -41,7 +39,7 @@ def test_duration_months(spark, text, expected):
     assert one(spark, m.duration_months, text) == expected
 
 
-@pytest.mark.parametrize("text", ["1 year 02 months", "61 years x", "61 years 4months", "", None])
+@pytest.mark.parametrize("text", ["61", "61 years 04 days", "1 year 02 months", "61 years x", "61 years 4months", "", None])
 def test_duration_rejects(spark, text):
     with pytest.raises(Exception, match="invalid remaining_lease value"):
         one(spark, m.duration_months, text)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from lease_analytics.operators.normalize import conform_columns
 from lease_analytics.plans.refresh import (
+    enriched_snapshot,
     incremental_refresh,
     initial_load,
     source_identity,
+    stage_batch,
     start_refresh,
 )
 from lease_analytics.schemas import PAYLOAD_SCHEMA
-from lease_analytics.sources.tables import append_rows, ensure_table, read_table
+from lease_analytics.sources.tables import append_rows, ensure_table, read_table, to_stored
 
 SCHEMA = (
     "month string, town string, flat_type string, block string, street_name string, storey_range string, "
@@ -153,3 +155,26 @@ def test_payload_columns_are_checked_by_name(spark):
 def test_ensure_table_keeps_an_existing_table(spark, loaded):
     assert ensure_table(spark, loaded) is False
     assert read_table(spark, loaded).count() == len(BASE)
+
+
+def test_stopped_refresh_is_finished_from_its_own_rows(spark, scratch):
+    """The next snapshot has more sales; none may be lost or stored twice."""
+    rows = [sale("2020-01", "A ST", "1", 23700, price=float(p)) for p in (1, 2, 3)]
+    stopped = start_refresh(spark, snapshot(spark, rows), scratch)
+    append_rows(stopped.batch.where("resale_price = 2"), scratch)
+    newer = [sale("2020-01", "A ST", "1", 23700, price=0.5), *rows, sale("2020-02", "A ST", "1", 23700, price=9.0)]
+    incremental_refresh(spark, snapshot(spark, newer), scratch, source_identity())
+    stored = read_table(spark, scratch)
+    assert sorted(r["resale_price"] for r in stored.collect()) == [0.5, 1.0, 2.0, 3.0, 9.0]
+    assert stored.select("transaction_id").distinct().count() == 5
+
+
+def test_stopped_initial_load_is_finished(spark, scratch):
+    current = snapshot(spark, [sale("2020-01", "A ST", "1", 23700, price=float(p)) for p in (1, 2, 3)])
+    batch = to_stored(enriched_snapshot(current), 0)
+    ensure_table(spark, scratch)
+    append_rows(stage_batch(spark, scratch, "initial-load", batch, None, 0).where("transaction_id = 2"), scratch)
+    assert initial_load(spark, [], current, scratch) == 3
+    assert sorted(r[0] for r in read_table(spark, scratch).select("transaction_id").collect()) == [1, 2, 3]
+    with pytest.raises(ValueError, match="already holds rows"):
+        initial_load(spark, [], current, scratch)
