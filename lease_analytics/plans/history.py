@@ -110,6 +110,12 @@ def build_resale_history(spark: SparkSession, folder: str) -> DataFrame:
     return build_history(legacy, current, "weighted_avg")
 
 
+def build_history_from_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The consolidated history from a catalog and the CSV extracts that it lists."""
+    legacy, current = legacy_and_current(spark, folder, csv=True)
+    return build_history(legacy, current, "weighted_avg")
+
+
 def build_resale_history_all_methods(spark: SparkSession, folder: str) -> DataFrame:
     """The history enriched once per estimation method, tagged by method."""
     legacy, current = legacy_and_current(spark, folder)

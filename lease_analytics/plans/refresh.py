@@ -328,7 +328,9 @@ def mark_month_rows(spark: SparkSession, table: str, mark: int | None) -> DataFr
     return read_table(spark, f"{table.rstrip('/')}/month={int(mark)}", base=table)
 
 
-def replay_monthly(spark: SparkSession, current: DataFrame, table: str) -> int:
+def replay_monthly(
+    spark: SparkSession, current: DataFrame, table: str, identity: Sequence[str] = PAYLOAD_COLUMNS
+) -> int:
     """Backfill by refreshing once per month, in month order, from the snapshot up to that month.
 
     Each month is one refresh of the snapshot of all rows up to that month,
@@ -339,7 +341,8 @@ def replay_monthly(spark: SparkSession, current: DataFrame, table: str) -> int:
     once; after that each append reports how many rows it wrote and the
     newest month among them, which is all the next month needs.  A replay
     that stopped is resumed: an unfinished month is completed from the rows
-    it had staged, and committed months are not repeated.
+    it had staged, and committed months are not repeated.  ``identity`` names
+    the columns by which a row counts as stored.
     """
     require_valid_text(current)
     month = m.period_index("month")
@@ -359,7 +362,7 @@ def replay_monthly(spark: SparkSession, current: DataFrame, table: str) -> int:
         run_id = f"replay-{mi}"
         rows = facts.where(F.col("month") <= F.lit(mi))
         candidates = since_high_water(attach_estimates(rows, snapshot_estimates(parts, mi)), mark)
-        fresh = unseen_rows(candidates.select(*PAYLOAD_COLUMNS), mark_month_rows(spark, table, mark), PAYLOAD_COLUMNS)
+        fresh = unseen_rows(candidates.select(*PAYLOAD_COLUMNS), mark_month_rows(spark, table, mark), identity)
         n, top = append_rows_observed(stage_batch(spark, table, run_id, to_stored(fresh, after), mark, after), table)
         _write_log(spark, table, run_id, "committed", mark, after, n)
         total += n
@@ -377,6 +380,18 @@ def monthly_refresh_replay(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, target)
 
 
+def monthly_refresh_replay_source_identity(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly replay with rows compared by their source columns, so every sale is stored once.
+
+    The default replay compares the estimate too and stores a month's sales
+    again when it moved; its extra rows are the cost of that identity.
+    """
+    target = new_table_path(spark, "resales")
+    ensure_table(spark, target)
+    replay_monthly(spark, read_current(spark, folder), target, SOURCE_COLUMNS)
+    return read_table(spark, target)
+
+
 # Reference SQL (DuckDB) for the load queries: ids follow the payload order, nulls first.
 INITIAL_LOAD_SQL = f"""WITH {CURRENT_CTES}, {HISTORY_CTES}
 SELECT CAST(row_number() OVER (ORDER BY {order_nulls_first(PAYLOAD_COLUMNS_SQL)}) AS BIGINT) AS transaction_id,

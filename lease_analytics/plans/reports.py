@@ -17,6 +17,7 @@ from lease_analytics.functions import months as m
 from lease_analytics.operators import consensus
 from lease_analytics.operators.normalize import normalize_current, observations, require_valid_text
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_lease_starts
+from lease_analytics.plans.history import REMAINING_LEASE_AT_SALE_SQL, remaining_lease_at_sale
 from lease_analytics.plans.sql_common import CURRENT_CTES, MONTH_INDEX, SOURCE_COLUMNS_SQL
 from lease_analytics.schemas import KEYS, SOURCE_COLUMNS
 from lease_analytics.sources.extracts import read_catalog, read_current, scan_snapshot
@@ -352,6 +353,40 @@ def price_per_sqm_by_town_month(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def lease_decay(sales: DataFrame) -> DataFrame:
+    """Price level by whole years of lease left at the sale.
+
+    A sale's relative price compares it with the median of its town, flat
+    type and calendar year, so that where and when old flats are sold doesn't
+    bend the curve.  ``sales`` is the history with ``est_remaining``; sales
+    without it, a price or a floor area are left out.
+    """
+    priced = sales.filter("est_remaining is not null and resale_price > 0 and floor_area_sqm > 0").select(
+        "town",
+        "flat_type",
+        F.floor((F.col("month") - 1) / 12).alias("year"),
+        F.floor(F.col("est_remaining") / 12).cast("int").alias("remaining_years"),
+        (F.col("resale_price") / F.col("floor_area_sqm")).alias("price"),
+    )
+    usual = priced.groupBy("town", "flat_type", "year").agg(F.median("price").alias("usual")).alias("u")
+    alike = [F.col(f"p.{c}").eqNullSafe(F.col(f"u.{c}")) for c in ("town", "flat_type", "year")]
+    return (
+        priced.alias("p")
+        .join(usual, alike)
+        .groupBy("remaining_years")
+        .agg(
+            F.count(F.lit(1)).alias("n_sales"),
+            F.median("price").alias("median_price_per_sqm"),
+            F.median(F.col("price") / F.col("usual")).alias("median_relative_price"),
+        )
+    )
+
+
+def lease_decay_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How resale prices fall as leases run down, over the full history."""
+    return lease_decay(remaining_lease_at_sale(spark, folder))
+
+
 def estimate_stability(current: DataFrame) -> DataFrame:
     """Per sale month, how many buildings' mean estimates appear or move once that month is added.
 
@@ -546,3 +581,14 @@ SELECT town, CAST({MONTH_INDEX.format(c="month")} AS INTEGER) AS month, count(*)
        median(resale_price / floor_area_sqm) AS median_price_per_sqm,
        avg(resale_price / floor_area_sqm) AS mean_price_per_sqm
 FROM sales WHERE resale_price IS NOT NULL AND floor_area_sqm > 0 GROUP BY ALL"""
+
+LEASE_DECAY_SQL = f"""WITH remaining AS ({REMAINING_LEASE_AT_SALE_SQL}),
+priced AS (
+  SELECT town, flat_type, (month - 1) // 12 AS year, CAST(floor(est_remaining / 12.0) AS INTEGER) AS remaining_years,
+         resale_price / floor_area_sqm AS price
+  FROM remaining WHERE est_remaining IS NOT NULL AND resale_price > 0 AND floor_area_sqm > 0
+),
+compared AS (SELECT *, price / median(price) OVER (PARTITION BY town, flat_type, year) AS relative FROM priced)
+SELECT remaining_years, count(*) AS n_sales, median(price) AS median_price_per_sqm,
+       median(relative) AS median_relative_price
+FROM compared GROUP BY remaining_years"""

@@ -7,6 +7,7 @@ a positional reader would silently misalign them.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql.types import StructType
 
 from lease_analytics.schemas import CATALOG_SCHEMA, extract_schema
 
+#: Paths of CSV extracts: a file, a compressed file, a folder of files, or a pattern for any of these.
+CSV_PATH = re.compile(r"\.csv(\.gz|\*)?/?$", re.IGNORECASE)
+
 
 @dataclass(frozen=True)
 class ExtractEntry:
@@ -39,19 +43,29 @@ def _bind(df: DataFrame, schema: StructType, where: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """CSV fields as text under their header names; an empty field is null.
+
+    Every file of the extract must have the same header as the first.  Quoted
+    fields may span lines, so a file is read by one task: publish a large
+    extract as a folder of several files.
+    """
+    reader = spark.read.options(header=True, escape='"', multiLine=True, emptyValue="")
+    header = reader.csv(path).schema
+    text = reader.schema(header).options(enforceSchema=False, mode="FAILFAST").csv(path)
+    return text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns])
+
+
 def scan_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read one extract, Parquet or CSV with a header row.
+    """Read one extract: Parquet, or CSV files with a header row, compressed or not.
 
     With a ``schema``, every declared column must be present by name and is
-    cast to its declared type; extra columns are dropped.  Without one, CSV
-    types are inferred.
+    cast to its declared type; extra columns are dropped.  Without one, the
+    columns of a CSV extract stay text.
     """
-    if path.lower().rstrip("/").endswith(".csv"):
-        if schema is None:
-            return spark.read.csv(path, header=True, escape='"', inferSchema=True)
-        # Read as text and bind by header name, so a reordered file still lines up.
-        raw = spark.read.csv(path, header=True, escape='"', inferSchema=False)
-        return _bind(raw, schema, path)
+    if CSV_PATH.search(path):
+        raw = _scan_csv(spark, path)
+        return raw if schema is None else _bind(raw, schema, path)
     raw = spark.read.parquet(path)
     return raw if schema is None else _bind(raw, schema, path)
 
@@ -61,8 +75,13 @@ def table_path(folder: str, table_name: str) -> str:
     return f"{folder.rstrip('/')}/{table_name}.parquet"
 
 
-def read_catalog(spark: SparkSession, folder: str, name: str = "extract_catalog") -> list[ExtractEntry]:
-    """The extract manifest, in union order.  It is a handful of rows, read to the driver."""
+def read_catalog(
+    spark: SparkSession, folder: str, name: str = "extract_catalog", csv: bool = False
+) -> list[ExtractEntry]:
+    """The extract manifest, in union order.  It is a handful of rows, read to the driver.
+
+    With ``csv`` the extracts are ``<table>.csv``, ``<table>.csv.gz`` or a folder of that name.
+    """
     cat = scan_snapshot(spark, table_path(folder, name), CATALOG_SCHEMA)
     rows = cat.orderBy("vintage").collect()
     return [
@@ -72,7 +91,7 @@ def read_catalog(spark: SparkSession, folder: str, name: str = "extract_catalog"
             role=r["role"],
             has_remaining_lease=bool(r["has_remaining_lease"]),
             period_label=r["period_label"],
-            path=table_path(folder, r["table_name"]),
+            path=f"{folder.rstrip('/')}/{r['table_name']}.csv*" if csv else table_path(folder, r["table_name"]),
         )
         for r in rows
     ]
@@ -91,9 +110,9 @@ def scan_vintages(spark: SparkSession, entries: list[ExtractEntry]) -> list[Data
     return out
 
 
-def legacy_and_current(spark: SparkSession, folder: str) -> tuple[list[DataFrame], DataFrame]:
+def legacy_and_current(spark: SparkSession, folder: str, csv: bool = False) -> tuple[list[DataFrame], DataFrame]:
     """The legacy extracts (in union order) and the current extract, as the catalog lists them."""
-    entries = read_catalog(spark, folder)
+    entries = read_catalog(spark, folder, csv=csv)
     frames = scan_vintages(spark, entries)
     legacy = [f for e, f in zip(entries, frames) if e.role != "current"]
     current = [f for e, f in zip(entries, frames) if e.role == "current"]

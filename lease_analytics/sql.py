@@ -57,6 +57,7 @@ REFERENCE_QUERIES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str
     "validate_current_extract": (reports.validate_current_extract, reports.VALIDATE_CURRENT_SQL),
     "approx_buildings_per_town": (reports.approx_buildings_per_town, reports.BUILDINGS_PER_TOWN_SQL),
     "price_per_sqm_by_town_month": (reports.price_per_sqm_by_town_month, reports.PRICE_PER_SQM_SQL),
+    "lease_decay_curve": (reports.lease_decay_curve, reports.LEASE_DECAY_SQL),
     "extract_inventory": (reports.extract_inventory, reports.EXTRACT_INVENTORY_SQL),
     "estimate_stability_over_snapshots": (
         reports.estimate_stability_over_snapshots,

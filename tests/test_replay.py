@@ -28,7 +28,7 @@ def _order_key(row):
     return tuple((v is not None, v) for v in row)
 
 
-def brute_force_replay(norm):
+def brute_force_replay(norm, identity=PAYLOAD_COLUMNS):
     """Refresh the snapshot of every month in turn, as plain Python over normalised rows."""
     stored = []
     lo, hi = min(r["month"] for r in norm), max(r["month"] for r in norm)
@@ -43,13 +43,13 @@ def brute_force_replay(norm):
             sums[key] = (s + r["month"] + r["remaining_lease"] - LEASE_TERM_MONTHS, n + 1)
         est = {k: round(Fraction(s, n)) for k, (s, n) in sums.items()}
         mark = max((row[1] for row in stored), default=None)
-        seen = {row[1:] for row in stored if row[1] == mark}
+        seen = {row[1 : 1 + len(identity)] for row in stored if row[1] == mark}
         fresh = []
         for r in snap:
             if mark is not None and r["month"] < mark:
                 continue
             payload = tuple(r[c] for c in SOURCE_COLUMNS) + (est.get((r["street_name"], r["block"])),)
-            if payload not in seen:
+            if payload[: len(identity)] not in seen:
                 fresh.append(payload)
         fresh.sort(key=_order_key)
         after = len(stored)
@@ -68,6 +68,14 @@ def test_replay_matches_brute_force(spark, scratch):
     assert len(expected) > len(ROWS)
 
 
+def test_source_identity_stores_every_sale_once(spark, scratch):
+    current = snapshot(spark, ROWS)
+    expected = brute_force_replay([r.asDict() for r in normalize_current(current).collect()], SOURCE_COLUMNS)
+    assert replay_monthly(spark, current, scratch, SOURCE_COLUMNS) == len(expected) == len(ROWS)
+    got = [tuple(r) for r in read_table(spark, scratch).select("transaction_id", *PAYLOAD_COLUMNS).collect()]
+    assert sorted(got, key=_order_key) == sorted(expected, key=_order_key)
+
+
 def test_replay_resumes_without_repeating_months(spark, scratch):
     current = snapshot(spark, ROWS)
     replay_monthly(spark, current, scratch)

@@ -67,3 +67,13 @@ def test_no_sale_influences_the_estimate_that_scores_it(spark, folder):
 def test_scorecard_out_of_sample_lists_all_methods_without_sales(spark, folder):
     got = scoring.scorecard_out_of_sample(spark, folder([sale("2020-01", "A ST", "1", 23700)]))
     assert got.filter(F.col("n") == 0).count() == 3 and got.filter("pct_within_0 is not null").count() == 0
+
+
+def test_lease_decay_compares_with_the_same_town_type_and_year(spark):
+    """Two years of sales, one town twice as dear as the nameless one; -1 month left counts as year -1."""
+    rows = [(24241, "T", "3", 100.0, 1.0, 130), (24241, "T", "3", 200.0, 1.0, 719), (24241, "T", "3", 300.0, 1.0, 719)]
+    rows += [(24252, None, "3", 100.0, 1.0, -1), (24253, None, "3", 300.0, 1.0, -12), (24252, "T", "3", None, 1.0, 5), (24252, "T", "3", 9.0, 0.0, 5)]
+    sales = spark.createDataFrame(rows, "month int, town string, flat_type string, resale_price double, floor_area_sqm double, est_remaining int")
+    assert rows_of(reports.lease_decay(sales)) == rows_of(
+        spark.createDataFrame([(10, 1, 100.0, 0.5), (59, 2, 250.0, 1.25), (-1, 2, 200.0, 1.0)], "y int, n long, p double, r double")
+    )
