@@ -37,6 +37,8 @@ def _by_shard(values: list[int], shard: str) -> Column:
 def link_parts(rows: DataFrame, quota: int) -> DataFrame:
     """(row, part) of every row whose ``link`` another row shares; too large groups are cut into several parts."""
     groups = rows.filter("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+    # Read back from storage, the counts don't tie the join to their own partitioning, so Spark can split a large group.
+    groups = saved(groups, "link-sizes")
     parts = F.ceil(F.col("n") / max(1.0, quota * LARGEST_PART))
     joined = rows.join(groups.withColumn("parts", parts), "link")
     return joined.select("row", F.xxhash64("link", _spread("row", n=F.col("parts"))).alias("part"))
