@@ -51,25 +51,24 @@ def propagate(members: DataFrame, shards: int, quota: int) -> DataFrame:
     leaves room for; parts that find none try another shard in the next round.
     """
     placed = saved(members.withColumn("shard", _spread("row", n=shards)), "labels")
+    # A part moves as a whole, so the rounds only need its rows per shard.
+    tally = saved(placed.groupBy("part", "shard").agg(F.count(F.lit(1)).alias("n")), "tally")
     for turn in range(MAX_ROUNDS):
-        loads = _counts(placed, "shard")
+        loads = {r[0]: r[1] for r in tally.groupBy("shard").agg(F.sum("n")).collect()}
         room = [max(0, quota - loads.get(s, 0)) for s in range(shards)]
-        tally = placed.groupBy("part", "shard").agg(F.count(F.lit(1)).alias("n"))
-        open_ones = tally.filter(_by_shard(room, "shard") > 0)
-        target = F.max_by("shard", F.struct("n", F.xxhash64("part", "shard")))
-        wanted = open_ones.groupBy("part").agg(target.alias("target"), F.max("n").alias("there"))
-        sizes = tally.groupBy("part").agg(F.sum("n").alias("size"), F.max("n").alias("most"))
-        wishes = sizes.join(wanted, "part").filter("size > there and (there = most or most < size)")
-        wishes = saved(wishes.select("part", "target", (F.col("size") - F.col("there")).alias("moving")), "wishes")
+        fullest = F.max(F.when(_by_shard(room, "shard") > 0, F.struct("n", F.xxhash64("part", "shard").alias("tie"), "shard")))
+        wishes = tally.groupBy("part").agg(F.sum("n").alias("size"), fullest.alias("to")).filter("size > to.n")
+        wishes = wishes.select("part", F.col("to.shard").alias("target"), (F.col("size") - F.col("to.n")).alias("moving"))
         asked = {r[0]: r[1] for r in wishes.groupBy("target").agg(F.sum("moving")).collect()}
         if not asked:
             break
         # Where more ask than fit, a share of the parts that fits on average is let in.
         share = [min(1000, 950 * room[s] // asked[s]) if asked.get(s, 0) > room[s] else 1000 for s in range(shards)]
         lucky = F.pmod(F.xxhash64("part", F.lit(turn)), F.lit(1000)) < _by_shard(share, "target")
-        moves = wishes.filter(lucky).select("part", "target")
-        placed = saved(placed.join(moves, "part", "left").select("row", "part", F.coalesce("target", "shard").alias("shard")), "labels")
-    return placed
+        moved = tally.join(wishes.filter(lucky).select("part", "target"), "part", "left")
+        tally = saved(moved.groupBy("part", F.coalesce("target", "shard").alias("shard")).agg(F.sum("n").alias("n")), "tally")
+    homes = tally.groupBy("part").agg(F.max("shard").alias("home"), F.count(F.lit(1)).alias("places")).filter("places = 1")
+    return placed.join(saved(homes.select("part", "home"), "homes"), "part", "left").select("row", "part", F.coalesce("home", "shard").alias("shard"))
 
 
 def _numbered(df: DataFrame, group: str, blocks: int) -> DataFrame:
