@@ -1,7 +1,6 @@
 """Structured Streaming jobs over arriving current-extract sales."""
 
 from lease_analytics.streaming.jobs import (
-    estimates_from_counts,
     sale_stream,
     stream_extract_validation,
     stream_implied_start_frequencies,
@@ -11,7 +10,6 @@ from lease_analytics.streaming.jobs import (
 )
 
 __all__ = [
-    "estimates_from_counts",
     "sale_stream",
     "stream_extract_validation",
     "stream_implied_start_frequencies",

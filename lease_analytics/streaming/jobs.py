@@ -7,24 +7,21 @@ checkpoint, and every ``foreachBatch`` sink writes its output under the
 micro-batch id, replacing what an interrupted attempt of the same batch may
 have left, so a replayed batch is never counted twice.
 
-Rows whose month or remaining-lease text cannot be parsed never stop a
-stream: the estimate and scoring streams leave them out, and the validation
-stream counts them and copies them to a quarantine folder.
+A month or remaining lease that cannot be parsed stops a stream and is named
+in the error; only the validation stream goes on, counting such rows and
+copying them to a quarantine folder.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from lease_analytics.functions import months as m
+from lease_analytics.operators import consensus
 from lease_analytics.plans.audits import fingerprint
 from lease_analytics.plans.refresh import RefreshRun, finish_refresh, is_committed, publish_unfinished, stage_batch, unseen_rows
 from lease_analytics.plans.reports import TEXT_CHECKS, checks_as_rows, text_check_flags
@@ -121,108 +118,22 @@ def stream_implied_start_frequencies(
 
 
 # ---------------------------------------------------------------------------
-# All three estimates per building: per-building state of value counts.
-
-ESTIMATE_SCHEMA = StructType(
-    [
-        StructField("street_name", StringType()),
-        StructField("block", StringType()),
-        StructField("method", StringType()),
-        StructField("lease_start_mth", IntegerType()),
-        StructField("n_rows", LongType()),
-    ]
-)
-
-_STATE_SCHEMA = "starts array<int>, counts array<long>"
-
-
-def _half_even(num: int, den: int) -> int:
-    q, r = divmod(num, den)
-    if 2 * r > den or (2 * r == den and q % 2 == 1):
-        q += 1
-    return q
-
-
-def estimates_from_counts(values: np.ndarray, counts: np.ndarray) -> dict[str, int]:
-    """The three estimates from a building's distinct implied starts and their counts.
-
-    ``values`` must be sorted ascending and distinct.  Integer arithmetic
-    keeps the mean's rounding exact.
-    """
-    vals = [int(v) for v in values]
-    cnts = [int(c) for c in counts]
-    total = sum(cnts)
-    weighted = _half_even(sum(v * c for v, c in zip(vals, cnts)), total)
-    top = max(cnts)
-    mode = min(v for v, c in zip(vals, cnts) if c == top)
-    best_lo, best_len, lo = vals[0], 1, vals[0]
-    for i in range(1, len(vals) + 1):
-        if i == len(vals) or vals[i] != vals[i - 1] + 1:
-            length = vals[i - 1] - lo + 1
-            if length > best_len:
-                best_lo, best_len = lo, length
-            if i < len(vals):
-                lo = vals[i]
-    median = _half_even(2 * best_lo + best_len - 1, 2)
-    return {"weighted_avg": weighted, "longest_median": median, "mode": mode}
-
-
-def _update_building(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    merged: dict[int, int] = {}
-    if state.exists:
-        starts, counts = state.get
-        merged = {int(v): int(c) for v, c in zip(starts, counts)}
-    for pdf in batches:
-        vc = pdf["implied_start"].value_counts()
-        for v, c in vc.items():
-            merged[int(v)] = merged.get(int(v), 0) + int(c)
-    values = np.array(sorted(merged), dtype=np.int64)
-    counts = np.array([merged[v] for v in values], dtype=np.int64)
-    state.update(([int(v) for v in values], [int(c) for c in counts]))
-    est = estimates_from_counts(values, counts)
-    n = int(counts.sum())
-    yield pd.DataFrame(
-        {
-            "street_name": [key[0]] * len(METHODS),
-            "block": [key[1]] * len(METHODS),
-            "method": list(METHODS),
-            "lease_start_mth": [est[x] for x in METHODS],
-            "n_rows": [n] * len(METHODS),
-        }
-    )
+# All three estimates per building, from the streamed frequencies.
 
 
 def stream_lease_estimates(
     spark: SparkSession, landing: str, output: str, checkpoint: str, files_per_batch: int = 1
 ) -> DataFrame:
-    """Keep all three estimates per building current as sales arrive; return the latest of each.
+    """All three estimates per building over every sale arrived so far.
 
-    Each building's state is the count of each distinct implied start it has
-    seen, which is all three methods need; its size is bounded by the spread
-    of the noise, not by the number of sales.  Buildings touched by a
-    micro-batch emit their new estimates, written under the batch id; the
-    current estimate is the one from the latest batch.
+    The stream keeps the count of each distinct implied start, which is all
+    three methods need, so a building with many sales is combined before the
+    state shuffle.
     """
-    obs = parsed_observations(sale_stream(spark, landing, files_per_batch)).select(*_KEYS, "implied_start")
-    updates = obs.groupBy(*_KEYS).applyInPandasWithState(
-        _update_building,
-        outputStructType=ESTIMATE_SCHEMA,
-        stateStructType=_STATE_SCHEMA,
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    writer = updates.writeStream.outputMode("update").foreachBatch(lambda df, bid: _write_batch(df, output, bid))
-    _run(writer, checkpoint)
-    changes = _read_batches(spark, output, ESTIMATE_SCHEMA)
-    latest = changes.groupBy(*_KEYS, "method").agg(
-        F.max_by(F.struct("lease_start_mth", "n_rows"), "batch_id").alias("_v")
-    )
-    return latest.select(
-        *_KEYS,
-        "method",
-        F.col("_v.lease_start_mth").cast("int").alias("lease_start_mth"),
-        F.col("_v.n_rows").cast("long").alias("n_rows"),
-    )
+    counts = stream_implied_start_frequencies(spark, landing, output, checkpoint, files_per_batch)
+    profile = consensus.value_profile(counts, _KEYS, "implied_start", "n")
+    by_method = F.array(*[F.struct(F.lit(x).alias("method"), F.col(x).cast("int").alias("lease_start_mth")) for x in METHODS])
+    return profile.select(*_KEYS, F.explode(by_method).alias("_e"), "n_rows").select(*_KEYS, "_e.method", "_e.lease_start_mth", "n_rows")
 
 
 # ---------------------------------------------------------------------------

@@ -1,11 +1,11 @@
-"""The streaming jobs' per-building helper and a small end-to-end stream."""
+"""The estimates from counted values, and small end-to-end streams."""
 
 import random
 from decimal import ROUND_HALF_EVEN, Decimal
 
-import numpy as np
-
-from lease_analytics.streaming import estimates_from_counts, stream_implied_start_frequencies, stream_lease_estimates
+from lease_analytics.operators.consensus import value_profile
+from lease_analytics.schemas import METHODS
+from lease_analytics.streaming import stream_implied_start_frequencies, stream_lease_estimates
 from lease_analytics.sources.tables import new_table_path
 from test_estimators import SCHEMA, sale_rows
 
@@ -25,13 +25,12 @@ def brute(values):
     return {"weighted_avg": mean, "mode": mode, "longest_median": median}
 
 
-def test_estimates_from_counts_matches_brute_force():
+def test_estimates_from_counts_match_brute_force(spark):
     rng = random.Random(7)
-    for _ in range(300):
-        values = [rng.randint(-5, 5) for _ in range(rng.randint(1, 15))]
-        distinct = sorted(set(values))
-        counts = [values.count(v) for v in distinct]
-        assert estimates_from_counts(np.array(distinct), np.array(counts)) == brute(values)
+    groups = [[rng.randint(-5, 5) for _ in range(rng.randint(1, 15))] for _ in range(300)]
+    counts = [(g, v, values.count(v)) for g, values in enumerate(groups) for v in set(values)]
+    got = value_profile(spark.createDataFrame(counts, "g int, v int, n long"), ["g"], "v", "n").collect()
+    assert {r["g"]: {m: r[m] for m in METHODS} for r in got} == {g: brute(values) for g, values in enumerate(groups)}
 
 
 def test_frequency_stream_equals_batch_counts(spark):
