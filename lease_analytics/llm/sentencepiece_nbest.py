@@ -87,6 +87,8 @@ class Vocabulary:
         self.table = self._hashed_pieces()
         self.maybe = np.zeros(1 << 20, dtype=bool)
         self.maybe[self.table[0] >> np.uint64(44)] = True
+        #: By the first bits of a hash, the first piece that doesn't come before them.
+        self.nearest = np.minimum(np.searchsorted(self.table[0] >> np.uint64(44), np.arange(1 << 20, dtype=np.uint64)), len(self.table[0]) - 1)
         #: By code point plus one, whether a character is a piece.
         self.single = np.zeros(0x110001, dtype=bool)
         self.single[[ord(p) + 1 for p in self.pieces if len(p) == 1]] = True
@@ -197,7 +199,12 @@ class Vocabulary:
                 top = total >> np.uint64(44)
                 near = np.flatnonzero(self.maybe[top])
                 looked = total[near]
-                at = np.minimum(np.searchsorted(keys, looked), len(keys) - 1)
+                at = self.nearest[top[near]]
+                # Few pieces share their first bits, so hardly any look further.
+                behind = np.flatnonzero(keys[at] < looked)
+                while len(behind := behind[at[behind] < len(keys) - 1]):
+                    at[behind] += 1
+                    behind = behind[keys[at[behind]] < looked[behind]]
                 hit = keys[at] == looked
                 rows, at = open_ones[near[hit]], at[hit]
                 score, before = best[start, rows] + scores[at], best[end, rows]
