@@ -25,32 +25,69 @@ UNKNOWN = "unknown"
 #: The training examples are surrounded by words of so many documents, and of so many characters of each, at most.
 BACKGROUND_DOCUMENTS, BACKGROUND_CHARACTERS = 200, 4000
 EXAMPLES_PER_FAMILY = 300
-#: A paragraph with more words is read in pieces of this length.
-PIECE_WORDS = 64
+#: A line of at most so many words is read as a whole.
+LINE_WORDS = 64
+#: Paragraphs are read in pieces of this length.  They overlap by more words than any wording has, so each lies within one.
+PIECE_WORDS, PIECE_STEP = 40, 16
 MIN_SIMILARITY = 0.7
 _FEATURES = 1 << 15
 _EDGES = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
 
-def _pieces(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word hashes, the byte where each starts, and the words that begin a paragraph or a piece of a long one."""
+def _cut(first: np.ndarray, total: int) -> np.ndarray:
+    """(first word, word after the last) of overlapping pieces of the stretches that begin at ``first``."""
+    lengths = np.diff(first, append=total)
+    pieces = 1 + np.maximum(0, -((PIECE_WORDS - lengths) // PIECE_STEP))
+    within = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begin = np.repeat(first, pieces) + PIECE_STEP * within
+    return np.stack((begin, np.minimum(begin + PIECE_WORDS, np.repeat(first + lengths, pieces))))
+
+
+def _placed(text: str) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """A text's bytes, the hashes of its words, and the byte where each starts."""
     raw = text.encode("utf-8", "replace")
-    words, starts = placed_words(raw, _EDGES)
+    return raw, *placed_words(raw, _EDGES)
+
+
+def _pieces(raw: bytes, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word of every piece to judge, the word after its last, and whether the piece is a whole line.
+
+    A notice may fill a line of its own or be wrapped over several, so both
+    lines and paragraphs are read.  A line without words ends a paragraph.
+    """
     breaks = np.flatnonzero(np.frombuffer(raw, dtype=np.uint8) == 10)
-    line = np.searchsorted(breaks, starts)
-    first = np.flatnonzero(np.diff(line, prepend=-1))
-    within = np.arange(len(words)) - np.repeat(first, np.diff(first, append=len(words)))
-    return words, starts, np.flatnonzero(within % PIECE_WORDS == 0)
+    step = np.diff(np.searchsorted(breaks, starts), prepend=-2)
+    lines = np.flatnonzero(step > 0)
+    ends = np.append(lines[1:], len(starts))
+    whole = ends - lines <= LINE_WORDS
+    cut = _cut(np.flatnonzero(step > 1), len(starts))
+    first, end = np.concatenate((np.stack((lines, ends))[:, whole], cut), axis=1)
+    return first, end, np.arange(len(first)) < whole.sum()
 
 
-def _sums(weights: np.ndarray, words: np.ndarray, first: np.ndarray) -> np.ndarray:
+def _sums(weights: np.ndarray, words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
     """For each piece the sum of its words' and word pairs' weights over the root of its length."""
     pairs = mixed(words[:-1] * np.uint64(3) + words[1:])
     rows = weights[(words % np.uint64(_FEATURES)).astype(np.int64)]
     joined = weights[(pairs % np.uint64(_FEATURES)).astype(np.int64)]
-    joined[first[1:] - 1] = 0  # pairs across two pieces
     rows[:-1] += joined
-    return np.add.reduceat(rows, first) / np.sqrt(np.diff(first, append=len(words)))[:, None]
+    # Pieces overlap, so words are summed between all edges first.
+    edges = np.unique(np.concatenate((first, end)))
+    sums = np.zeros((len(edges), weights.shape[1]))
+    np.cumsum(np.add.reduceat(rows, edges[:-1]), axis=0, out=sums[1:], dtype=np.float64)
+    found = sums[np.searchsorted(edges, end)] - sums[np.searchsorted(edges, first)]
+    inner = end < len(words)
+    found[inner] -= joined[end[inner] - 1]  # the pair across the piece's end
+    return found / np.sqrt(end - first)[:, None]
+
+
+def _stretch(piece: np.ndarray, wording: np.ndarray) -> tuple[int, int]:
+    """Where in a piece a wording stands: the run of as many words that holds most of its words."""
+    same = np.unique(wording)[:, None] == piece
+    held = [same[:, i : i + len(wording)].any(axis=1).sum() for i in range(max(1, len(piece) - len(wording) + 1))]
+    begin = int(np.argmax(held))
+    shared = np.flatnonzero(same[:, begin : begin + len(wording)].any(axis=0))
+    return begin + int(shared[0]), begin + int(shared[-1]) + 1
 
 
 @dataclass
@@ -63,8 +100,8 @@ class LicenseModel:
     temperature: float = 1.0
     threshold: float = 0.5
 
-    def probabilities(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        scores = (_sums(self.weights, words, first) + self.bias) / self.temperature
+    def probabilities(self, words: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        scores = (_sums(self.weights, words, first, end) + self.bias) / self.temperature
         scores = np.exp(scores - scores.max(axis=1, keepdims=True))
         return scores / scores.sum(axis=1, keepdims=True)
 
@@ -72,26 +109,47 @@ class LicenseModel:
         """The confirmed licence notices of a text, with the characters that they span."""
         if not text:
             return []
-        words, starts, first = _pieces(text)
+        raw, words, starts = _placed(text)
         if not len(words):
             return []
-        chances = self.probabilities(words, first)
-        best = chances.argmax(axis=1)
-        out = []
-        for k in np.flatnonzero((best > 0) & (chances.max(axis=1) >= self.threshold)):
-            end = first[k + 1] if k + 1 < len(first) else len(words)
-            family = self.families[best[k]]
-            alike = max(np.isin(t, words[first[k] : end]).mean() for t in TEMPLATES[family])
+        first, end, whole = _pieces(raw, starts)
+        chances = self.probabilities(words, first, end)
+        best, chance = chances.argmax(axis=1), chances.max(axis=1)
+        found = []
+        for k in np.flatnonzero((best > 0) & (chance >= self.threshold)):
+            piece, family = words[first[k] : end[k]], self.families[best[k]]
+            alike, _, wording = max(((np.isin(np.unique(t), piece).mean(), len(t), i) for i, t in enumerate(TEMPLATES[family])))
             if alike >= MIN_SIMILARITY:
-                raw = text.encode("utf-8", "replace")
-                until = starts[end] if end < len(words) else len(raw)
-                span = raw[starts[first[k]] : until].decode("utf-8", "replace").rstrip()
-                begin = len(raw[: starts[first[k]]].decode("utf-8", "replace"))
-                out.append({"family": family, "start": begin, "end": begin + len(span), "probability": float(chances[k, best[k]]), "similarity": float(alike)})
+                a, b = (0, len(piece)) if whole[k] else _stretch(piece, TEMPLATES[family][wording])
+                found.append((float(chance[k]), float(alike), family, int(first[k]) + a, int(first[k]) + b))
+        out = []
+        for chance, alike, family, a, b in _merged(found):
+            until = starts[b] if b < len(words) else len(raw)
+            span = raw[starts[a] : until].decode("utf-8", "replace").rstrip()
+            begin = len(raw[: starts[a]].decode("utf-8", "replace"))
+            out.append({"family": family, "start": begin, "end": begin + len(span), "probability": chance, "similarity": alike})
         return out
 
 
-TEMPLATES = {family: [np.unique(_pieces(t)[0]) for t in texts] for family, texts in NOTICES.items()}
+def _merged(found: list[tuple]) -> list[tuple]:
+    """(probability, similarity, family, first word, word after the last) of notices found in several pieces, each once.
+
+    Overlapping finds of one family are one notice.  Where families differ
+    about mostly the same words, the most probable one holds.
+    """
+    kept: list[tuple] = []
+    for chance, alike, family, a, b in sorted(found, key=lambda x: (-x[0], x[3], x[4])):
+        shared = [min(b, x[4]) - max(a, x[3]) for x in kept]
+        if any(x[2] != family and 2 * n > min(b - a, x[4] - x[3]) for x, n in zip(kept, shared)):
+            continue
+        same = [x for x, n in zip(kept, shared) if x[2] == family and n > 0]
+        kept = [x for x in kept if x not in same]
+        same.append((chance, alike, family, a, b))
+        kept.append((max(x[0] for x in same), max(x[1] for x in same), family, min(x[3] for x in same), max(x[4] for x in same)))
+    return sorted(kept, key=lambda x: x[3:])
+
+
+TEMPLATES = {family: [_placed(t)[1] for t in texts] for family, texts in NOTICES.items()}
 
 
 def _examples(background: list[str], rng: np.random.Generator) -> tuple[list[str], np.ndarray]:
@@ -120,20 +178,21 @@ def train(background: list[str], seed: int = 7) -> LicenseModel:
     cut = len(order) * 4 // 5
 
     def joined(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        parts = [_pieces(texts[i])[0][:PIECE_WORDS] for i in rows]
+        parts = [_placed(texts[i])[1][:LINE_WORDS] for i in rows]
         return np.concatenate(parts), np.concatenate(([0], np.cumsum([len(p) for p in parts])[:-1]))
 
     words, first = joined(order[:cut])
     truth = np.eye(len(families), dtype=np.float32)[labels[order[:cut]]]
     model = LicenseModel(families, np.zeros((_FEATURES, len(families)), dtype=np.float32), np.zeros(len(families), dtype=np.float32))
     lengths = np.diff(first, append=len(words))
+    end = first + lengths
     pairs = mixed(words[:-1] * np.uint64(3) + words[1:])
     inner = np.delete(np.arange(len(pairs)), first[1:] - 1)
     of_row = np.repeat(np.arange(len(first)), lengths)
     at = np.concatenate((words, pairs[inner])) % np.uint64(_FEATURES)
     rows = np.concatenate((of_row, of_row[inner]))
     for _ in range(120):
-        error = (truth - model.probabilities(words, first)) / len(first)
+        error = (truth - model.probabilities(words, first, end)) / len(first)
         model.bias += 2.0 * error.sum(axis=0)
         scaled = error / np.sqrt(lengths)[:, None]
         for k in range(len(families)):
@@ -141,13 +200,14 @@ def train(background: list[str], seed: int = 7) -> LicenseModel:
         model.weights *= 0.9999
 
     words, first = joined(order[cut:])
+    end = np.append(first[1:], len(words))
     unseen = labels[order[cut:]]
     losses = {}
     for temperature in np.linspace(0.3, 3.0, 28):
         model.temperature = float(temperature)
-        losses[model.temperature] = -np.log(model.probabilities(words, first)[np.arange(len(unseen)), unseen] + 1e-12).mean()
+        losses[model.temperature] = -np.log(model.probabilities(words, first, end)[np.arange(len(unseen)), unseen] + 1e-12).mean()
     model.temperature = min(losses, key=losses.get)
-    chances = model.probabilities(words, first)
+    chances = model.probabilities(words, first, end)
     wrong = chances[:, 1:].max(axis=1)[unseen == 0]
     # Unknown paragraphs pass in one of a hundred cases at most, before the comparison with the wordings.
     model.threshold = float(max(0.5, np.quantile(wrong, 0.99)))

@@ -15,3 +15,42 @@ def test_notices_are_found_where_they_stand(documents, vocabulary, rng):
             assert texts[k][found[k][0]["start"] : found[k][0]["end"]] == text
     assert right >= 0.9 * len(stated)
     assert not any(found[k] for k in range(len(stated), len(texts)))
+
+
+def test_wrapped_headers_are_one_notice_each(vocabulary, rng):
+    model = license_scan.train([" ".join(rng.choices(vocabulary, k=40)) for _ in range(50)])
+    mit = (
+        "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+        'of this software and associated documentation files (the "Software"), to deal\n'
+        "in the Software without restriction, including without limitation the rights\n"
+        "to use, copy, modify, merge, publish, distribute, sublicense, and/or sell\n"
+        "copies of the Software, and to permit persons to whom the Software is\n"
+        "furnished to do so, subject to the following conditions:"
+    )
+    gpl = (
+        " * This program is free software: you can redistribute it and/or modify\n"
+        " * it under the terms of the GNU General Public License as published by\n"
+        " * the Free Software Foundation, either version 3 of the License, or\n"
+        " * (at your option) any later version."
+    )
+    assert [n["family"] for n in model.notices(mit)] == ["MIT"]
+    assert [n["family"] for n in model.notices(gpl)] == ["GPL"]
+    assert [n["family"] for n in model.notices(f"{mit}\n\n{gpl}")] == ["MIT", "GPL"]
+
+
+def test_notices_are_found_anywhere_in_a_long_paragraph(vocabulary, rng):
+    prose = lambda k: " ".join(rng.choices(vocabulary, k=k))
+    model = license_scan.train([prose(40) for _ in range(50)])
+    for family, wordings in NOTICES.items():
+        for wording in wordings:
+            words = len(wording.split())
+            for before in (64 - words // 2, 128 - words // 2, 90):
+                text = f"{prose(before)} {wording} {prose(100)}"
+                (notice,) = model.notices(text)
+                assert notice["family"] == family
+                assert notice["start"] < text.index(wording) + len(wording) and notice["end"] > text.index(wording)
+
+
+def test_pieces_overlap_by_the_longest_wording():
+    longest = max(len(t) for wordings in license_scan.TEMPLATES.values() for t in wordings)
+    assert license_scan.PIECE_WORDS - license_scan.PIECE_STEP >= longest
