@@ -57,7 +57,7 @@ def find_contexts(texts: list[bytes]) -> tuple[np.ndarray, ...]:
 
     ``first`` and ``last`` are the starts of the first and the last string of
     the passage length in it; ``anchor`` and ``context`` are hashes.
-
+    """
     data = np.frombuffer(b"".join(texts), dtype=np.uint8)
     n = len(data)
     lengths = np.array([len(text) for text in texts], dtype=np.int64)
@@ -98,7 +98,7 @@ def suffix_array(contexts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndar
     ``suffix`` is a place in the contexts joined by one byte each.  ``shared`` is
     the length of the prefix that a suffix shares with the next one, ``before``
     the byte in front of it, -1 at the start of a context.
-
+    """
     sizes = np.array([len(context) for context in contexts])
     ends = np.cumsum(sizes + 1) - 1
     total, longest = int(ends[-1]) + 1, int(sizes.max())
@@ -135,7 +135,7 @@ def maximal_repeats(shared: np.ndarray, before: np.ndarray) -> Iterator[tuple[in
 
     Its occurrences are the suffixes ``first`` to ``last``.  They share no longer
     prefix, and don't all follow the same byte.
-
+    """
     long = np.flatnonzero(shared >= PASSAGE_BYTES)
     for stretch in np.split(long, np.flatnonzero(np.diff(long) > 1) + 1):
         if not len(stretch):
@@ -222,7 +222,7 @@ def find_passages(docs: DataFrame) -> DataFrame:
 
     ``name`` is ``xxhash64(text)``, which equal texts share.  ``spans`` are
     (start, end) in bytes; they may overlap and come in no order.
-
+    """
     docs = docs.select(F.col("text").cast("string").alias("text"))
     long = docs.filter(F.octet_length("text") >= PASSAGE_BYTES)
     contexts = long.select(F.xxhash64("text"), F.encode("text", "UTF-8")).mapInArrow(
@@ -280,7 +280,7 @@ def remove_passages(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     order, and ``kept`` the other bytes of the text in UTF-8; a cut may fall
     within a character.  A null text is an empty one.  Repeated rows count as
     two texts, and null keys each keep their row.  Other columns are not read.
-
+    """
     text = F.encode(F.coalesce(F.col("text").cast("string"), F.lit("")), "UTF-8")
     rows = docs.select(F.col(key).alias("key"), F.xxhash64(F.col("text").cast("string")).alias("name"), text.alias("bytes"))
     found = rows.join(find_passages(docs), "name", "left").select("key", F.length("bytes").cast("long").alias("n_bytes"), "bytes", "spans")
