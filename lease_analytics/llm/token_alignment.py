@@ -41,9 +41,9 @@ from lease_analytics.llm.common import read_table, saved
 #: Most pairs whose counts are sent to every task, 17 bytes each.
 KNOWN_PAIRS = 1_000_000
 #: A task forgets its aligned words when it knows so many.
-_WORDS_KEPT = 500_000
+_WORDS_KEPT = 200_000
 #: Texts are aligned together in blocks of about this many characters.
-_BLOCK_SIZE = 8_000_000
+_BLOCK_SIZE = 2_000_000
 
 #: Characters that are white space to both tokenizers, for use in a pattern's brackets.
 _SPACE = r" \t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
