@@ -37,10 +37,10 @@ from lease_analytics.llm.hashing import mixed
 
 PASSAGE_BYTES = 200
 ANCHOR_BYTES = 64
-#: Most different contexts of an anchor that one task compares, about 6 MB.
-CROWD = 20_000
+#: Most different contexts of an anchor that one task compares, about 1.5 MB.
+CROWD = 5_000
 #: Texts are cut into contexts, and contexts compared, in blocks of about this many bytes.
-_TEXT_BLOCK, _CONTEXT_BLOCK = 8_000_000, 4_000_000
+_TEXT_BLOCK, _CONTEXT_BLOCK = 3_000_000, 2_000_000
 
 _BYTE_VALUES = mixed(np.arange(301, 557, dtype=np.uint64))
 _MULTIPLIER = 0x9E3779B97F4A7C15
