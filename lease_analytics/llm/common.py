@@ -75,9 +75,18 @@ def passes(hashed: Column, bits: Column) -> Column:
     return F.getbit(F.get(bits, F.shiftright(cell, 6).cast("int")), cell.bitwiseAND(F.lit(63)).cast("int")) == 1
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name`` behind as many underscores as make it differ from every column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def row_name(df: DataFrame) -> Column:
-    """A 64-bit name of a row's whole content; equal rows share it."""
-    return F.xxhash64(*df.columns)
+    """A 64-bit name of a row's whole content; equal rows share it.  Maps count as their JSON text."""
+    quoted = {f.name: F.col(f"`{f.name}`") for f in df.schema.fields}
+    return F.xxhash64(*[F.to_json(F.struct(quoted[f.name])) if "map<" in f.dataType.simpleString() else quoted[f.name] for f in df.schema.fields])
 
 
 def without(df: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
@@ -86,6 +95,7 @@ def without(df: DataFrame, key: Column, rejected: DataFrame) -> DataFrame:
     Only rows that may be rejected are shuffled; the others stay where they are.
     """
     bits = key_filter(rejected)
-    named = df.withColumn("_h", key)
-    unsure = named.filter(passes(F.col("_h"), bits)).join(rejected.select(F.col("h").alias("_h")), "_h", "left_anti")
-    return named.filter(~passes(F.col("_h"), bits)).unionByName(unsure).drop("_h")
+    h = unused_name(df, "h")
+    named = df.withColumn(h, key)
+    unsure = named.filter(passes(F.col(h), bits)).join(rejected.select(F.col("h").alias(h)), h, "left_anti")
+    return named.filter(~passes(F.col(h), bits)).unionByName(unsure).drop(h)

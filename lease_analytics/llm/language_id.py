@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lease_analytics.llm.common import bucket_of, read_table
+from lease_analytics.llm.common import bucket_of, read_table, unused_name
 
 PROFILE_SIZE = 300
 UNKNOWN = "und"
 FOLDS, HELD_OUT_FOLD = 4, 2
-#: Code points below this have a table of letters; those above count as letters.
+#: Code points below this have a table of letters; those above are looked at one by one.
 _TABLE = 0x20000
+#: N-grams are counted in blocks of about this many.
+_GRAMS_TOGETHER = 3_000_000
 
 
 @cache
@@ -35,7 +37,9 @@ def _letters() -> np.ndarray:
 def ngrams(text: str) -> np.ndarray:
     """Every n-gram of one to three letters, as a number; a word's edges count as one character."""
     points = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.int64)
-    letters = np.where(points < _TABLE, _letters()[np.minimum(points, _TABLE - 1)], points)
+    letters = _letters()[np.minimum(points, _TABLE - 1)]
+    for point in np.unique(points[points >= _TABLE]).tolist():
+        letters[points == point] = point if chr(point).isalpha() else 0
     padded = np.concatenate(([0], letters, [0]))
     padded = padded[np.concatenate(([True], (padded[1:] != 0) | (padded[:-1] != 0)))]
     ones = padded[padded != 0]
@@ -53,14 +57,17 @@ def _ranked(grams: np.ndarray) -> np.ndarray:
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of the n-grams of each language, summed over blocks of texts."""
     for batch in batches:
-        for start in range(0, batch.num_rows, 500):
-            block = batch.slice(start, 500)
-            by_lang: dict[str, list[np.ndarray]] = {}
-            for lang, text in zip(block.column(0).to_pylist(), block.column(1).to_pylist()):
-                by_lang.setdefault(lang, []).append(ngrams(text))
-            for lang, parts in by_lang.items():
+        by_lang: dict[str, list[np.ndarray]] = {}
+        held = 0
+        for k, (lang, text) in enumerate(zip(batch.column(0), batch.column(1)), 1):
+            by_lang.setdefault(lang.as_py(), []).append(ngrams(text.as_py()))
+            held += len(by_lang[lang.as_py()][-1])
+            if held < _GRAMS_TOGETHER and k < batch.num_rows:
+                continue
+            for name, parts in by_lang.items():
                 grams, counts = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array([name] * len(grams), pa.string()), pa.array(grams), pa.array(counts)], ["lang", "gram", "n"])
+            by_lang, held = {}, 0
 
 
 def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
@@ -91,6 +98,8 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
     for k, name in enumerate(names):
         ranks[np.searchsorted(grams, profiles[name]), k] = np.arange(len(profiles[name]))
 
+    source = unused_name(docs, "text")
+
     def nearest(text: str | None) -> tuple[str, float]:
         own = _ranked(ngrams(text)) if text and names else ()
         if not len(own):
@@ -103,16 +112,16 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
 
     def predicted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [nearest(t.as_py()) for t in batch.column(batch.schema.get_field_index("_text"))]
-            kept = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != "_text"]
+            found = [nearest(t.as_py()) for t in batch.column(batch.schema.get_field_index(source))]
+            kept = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != source]
             yield pa.RecordBatch.from_arrays(
                 [*kept, pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())],
-                [*[n for n in batch.schema.names if n != "_text"], "lang_pred", "score"],
+                [*[n for n in batch.schema.names if n != source], "lang_pred", "score"],
             )
 
     others = docs.drop("lang_pred", "score")
     schema = others.schema.add("lang_pred", "string").add("score", "double")
-    return others.withColumn("_text", F.col("text")).mapInArrow(predicted, schema)
+    return others.withColumn(source, F.col("text")).mapInArrow(predicted, schema)
 
 
 def in_held_out_fold(key: str = "doc_id"):

@@ -17,8 +17,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +25,15 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lease_analytics.llm.common import read_table
+from lease_analytics.llm.common import read_table, unused_name
 
 N_BEST = 3
 #: How much worse than the worst piece a character outside the vocabulary is.
 UNKNOWN_PENALTY = 10.0
 #: Units that a worker remembers before it starts anew.
 REMEMBERED = 200_000
+#: Units of which it remembers the N best segmentations.
+_WAYS_REMEMBERED = 50_000
 _TEXTS_TOGETHER = 100
 #: Longer units are rare and segmented one by one.
 _LONGEST_TOGETHER = 40
@@ -146,6 +147,7 @@ class Vocabulary:
         self.place = np.zeros(0, dtype=np.int64)
         self.flat, self.ends = np.zeros(0, dtype=np.int32), np.zeros(1, dtype=np.int64)
         self.scores, self.gaps = np.zeros(0), np.zeros(0)
+        self.ways: dict[str, list[tuple[float, tuple[int, ...]]]] = {}
 
     def _remember(self, units: list[str], flat: np.ndarray, lengths: np.ndarray, scores: np.ndarray, gaps: np.ndarray) -> None:
         self.place[self.known.all_of(units)] = np.arange(len(units)) + len(self.scores)
@@ -227,16 +229,23 @@ class Vocabulary:
         return rest
 
     def n_best(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-        """The ``n`` best segmentations of a unit by A* search from its end, best first."""
+        """The ``n`` best segmentations of a unit by A* search from its end, best first.
+
+        The agenda holds links back to the pieces behind, not copies of them.
+        """
         scores, _, _ = self.forward(unit)
-        agenda, out = [(-scores[-1], (), len(unit), 0.0)], []
+        agenda, out, pushed = [(-scores[-1], 0, len(unit), 0.0, None)], [], count(1)
         while agenda and len(out) < n:
-            total, ids, at, behind = heapq.heappop(agenda)
+            total, _, at, behind, way = heapq.heappop(agenda)
             if not at:
-                out.append((-total, ids))
+                ids: list[int] = []
+                while way:
+                    piece, way = way
+                    ids += piece
+                out.append((-total, tuple(ids)))
                 continue
             for start, piece, score in self.edges(unit, at):
-                heapq.heappush(agenda, (-(scores[start] + score + behind), piece + ids, start, score + behind))
+                heapq.heappush(agenda, (-(scores[start] + score + behind), next(pushed), start, score + behind, (piece, way)))
         return out
 
     def encode_all(self, texts: list[str], n: int = 1) -> list[tuple[np.ndarray, float, list]]:
@@ -262,22 +271,27 @@ class Vocabulary:
         few = min(n - 1, len(units))
         for k in np.argpartition(gaps, few - 1)[:few].tolist() if few else []:
             best = tuple(ids[until[k] - lengths[k] : until[k]].tolist())
-            options = [(score - self.scores[rows[k]], way) for score, way in _n_best(self, units[k], n) if way != best]
+            options = [(score - self.scores[rows[k]], way) for score, way in self._ways_of(units[k], n) if way != best]
             longer = ways + [(lost + less, [*changed, (k, way)]) for lost, changed in ways for less, way in options]
             ways = heapq.nlargest(n, longer, key=lambda w: w[0])
         others = [(total + float(lost), sorted(changed)) for lost, changed in ways if changed]
         return ids, total, others[: n - 1]
 
+    def _ways_of(self, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
+        """``n_best`` of a unit, remembered if it is short."""
+        if len(unit) > _LONGEST_TOGETHER:
+            return self.n_best(unit, n)
+        if len(self.ways) >= _WAYS_REMEMBERED:
+            self.ways.clear()
+        if len(self.ways.get(unit, ())) < n:
+            self.ways[unit] = self.n_best(unit, n)
+        return self.ways[unit][:n]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of pieces."""
         return b"".join(map(self.texts.__getitem__, ids.tolist())).decode("utf-8", "replace")[1:]
 
 
-@lru_cache(maxsize=50_000)
-def _n_best(vocabulary: Vocabulary, unit: str, n: int) -> list[tuple[float, tuple[int, ...]]]:
-    return vocabulary.n_best(unit, n)
-
-
 def default_model() -> str:
     """The vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -298,6 +312,7 @@ def encode_texts(docs: DataFrame, model_file: str, n_best: int = N_BEST) -> Data
     vocabulary = spark.sparkContext.broadcast(Vocabulary(model_file))
     names = [c.split(" ")[0] for c in _ENCODED.split(", ")]
     kept = docs.drop(*names)
+    source = unused_name(docs, "text")
     schema = spark.createDataFrame([], _ENCODED).schema
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,7 +323,7 @@ def encode_texts(docs: DataFrame, model_file: str, n_best: int = N_BEST) -> Data
             for first in range(0, whole.num_rows, _TEXTS_TOGETHER):
                 batch = whole.slice(first, _TEXTS_TOGETHER)
                 pieces, scores, others, exact = [], [], [], []
-                texts = batch.column(batch.schema.get_field_index("_text")).to_pylist()
+                texts = batch.column(batch.schema.get_field_index(source)).to_pylist()
                 for text, (ids, score, ways) in zip(texts, own.encode_all([t or "" for t in texts], n_best)):
                     if text is None:
                         ids = score = ways = None
@@ -316,14 +331,14 @@ def encode_texts(docs: DataFrame, model_file: str, n_best: int = N_BEST) -> Data
                     scores.append(score)
                     others.append(ways and [{"score": s, "changes": [{"unit": k, "pieces": p} for k, p in c]} for s, c in ways])
                     exact.append(None if text is None else own.decode(ids) == text)
-                columns = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != "_text"]
+                columns = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != source]
                 columns += [pa.array(pieces, pa.list_(pa.int32())), pa.array(scores, pa.float64()), pa.array(others, pa.list_(other)), pa.array(exact, pa.bool_())]
-                yield pa.RecordBatch.from_arrays(columns, [*[n for n in batch.schema.names if n != "_text"], *names])
+                yield pa.RecordBatch.from_arrays(columns, [*[n for n in batch.schema.names if n != source], *names])
 
     out = kept.drop("text").schema
     for field in schema.fields:
         out = out.add(field)
-    return kept.withColumnRenamed("text", "_text").mapInArrow(encoded, out)
+    return kept.withColumnRenamed("text", source).mapInArrow(encoded, out)
 
 
 def encoded_documents(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
