@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lease_analytics.llm import decontamination, language_id, ngram_join, quality_rules, sentencepiece_nbest
-from lease_analytics.llm.common import read_table, row_name, saved, without
+from lease_analytics.llm.common import read_table, row_name, saved, unused_name, without
 
 #: Least agreement with a language's profile.  Prose reaches 0.4 and more.
 MIN_LANGUAGE_SCORE = 0.2
@@ -26,19 +26,27 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Without documents in no language that the labelled documents are written in."""
     profiles = language_id.learn_profiles(docs.filter(~language_id.in_held_out_fold()))
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    return language_id.identify(docs, profiles).filter(known).select(docs.columns)
+    found = language_id.identify(docs.select(row_name(docs).alias("h"), "text"), profiles)
+    return without(docs, row_name(docs), saved(found.filter(~known).select("h"), "unknown-languages"))
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near copies; repeated rows stay once."""
-    groups = saved(ngram_join.link_documents(docs), "near-copies")
-    copies = groups.filter("doc_id <> component_id").select(F.xxhash64("doc_id").alias("h"))
-    single = without(docs, F.xxhash64(F.col("doc_id").cast("long")), copies)
-    repeated = groups.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("doc_id")
+    """The document with the smallest id of every group of near copies; a null id comes last.
+
+    Groups are of rows, not of ids, so documents that share an id or have none
+    stay apart unless their texts are alike.  Rows equal in every column stay once.
+    """
+    named = docs.select(row_name(docs).alias("row"), "doc_id", "text")
+    groups = saved(ngram_join.link_documents(named, "row"), "near-copies").join(named.select("row", "doc_id").distinct(), "row")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("first"))
+    others = groups.join(first, "component_id").filter("row <> first").select(F.col("row").alias("h"))
+    single = without(docs, row_name(docs), saved(others.distinct(), "other-copies"))
+    repeated = saved(named.groupBy("row").count().filter("count > 1").select(F.col("row").alias("h")), "repeated-rows")
     if repeated.isEmpty():
         return single
-    several = single.join(repeated, single["doc_id"].eqNullSafe(repeated["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
-    return without(single, F.xxhash64(F.col("doc_id").cast("long")), repeated.select(F.xxhash64("doc_id").alias("h"))).unionByName(several)
+    h = unused_name(docs, "h")
+    once = single.withColumn(h, row_name(docs)).join(repeated.select(F.col("h").alias(h)), h, "left_semi").dropDuplicates([h]).drop(h)
+    return without(single, row_name(docs), repeated).unionByName(once)
 
 
 def keep_unseen_by_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
