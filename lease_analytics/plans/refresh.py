@@ -1,6 +1,6 @@
 """Loading the resale table and keeping it current from newer snapshots.
 
-The initial load writes the whole history once.  A refresh then appends the
+The initial load publishes the whole history in one step, or nothing.  A refresh then appends the
 snapshot rows not yet stored, from the newest stored month (the high-water
 mark) on; stored rows never change.  Whether a row is already stored is
 decided by comparing typed values, null equal to null, against the stored
@@ -42,12 +42,13 @@ from lease_analytics.sources.tables import (
     ensure_table,
     high_water,
     new_table_path,
+    publish_version,
     read_table,
+    rows_folder,
     to_stored,
+    write_version,
 )
 
-_LOAD = "initial-load"
-
 LOG_SCHEMA = StructType(
     [
         StructField("run_id", StringType()),
@@ -150,11 +151,6 @@ def stage_batch(spark: SparkSession, table: str, run_id: str, rows: DataFrame, m
     return read_table(spark, path)
 
 
-def is_started(spark: SparkSession, table: str, run_id: str) -> bool:
-    """Whether a run has staged its rows."""
-    return not _read_log(spark, table).where((F.col("run_id") == run_id) & (F.col("phase") == "started")).isEmpty()
-
-
 def is_committed(spark: SparkSession, table: str, run_id: str) -> bool:
     """Whether a run's rows are all in the table."""
     return not _read_log(spark, table).where((F.col("run_id") == run_id) & (F.col("phase") == "committed")).isEmpty()
@@ -229,17 +225,17 @@ def incremental_refresh(
 def initial_load(spark: SparkSession, legacy: Sequence[DataFrame], current: DataFrame, table: str) -> int:
     """Write the whole history into a new or empty table with ids 1..n; return the count.
 
-    A table that already holds rows is refused and left unchanged, unless a
-    stopped load left them: then that load is finished.
+    A table that already holds rows is refused and left unchanged.  The rows
+    appear together, once all are written, so a load that stopped has left
+    none and doesn't stand in the way of the next one.
     """
     ensure_table(spark, table)
-    if is_started(spark, table, _LOAD) and not is_committed(spark, table, _LOAD):
-        publish_unfinished(spark, table)
-        return read_table(spark, table).count()
+    publish_unfinished(spark, table)
     if not read_table(spark, table).limit(1).isEmpty():
         raise ValueError(f"table at {table} already holds rows; the initial load only fills an empty table")
-    history = to_stored(build_history(legacy, current, "weighted_avg"), 0)
-    return finish_refresh(spark, table, RefreshRun(_LOAD, None, 0, stage_batch(spark, table, _LOAD, history, None, 0)))
+    name, count = write_version(to_stored(build_history(legacy, current, "weighted_avg"), 0), table)
+    publish_version(spark, table, name)
+    return count
 
 
 def source_identity() -> list[str]:
@@ -321,11 +317,11 @@ def snapshot_estimates(parts: DataFrame, upto: int) -> DataFrame:
     return agg.where(F.col("_n") > 0).select(*KEYS, m.round_half_even_ratio("_s", "_n").alias(ESTIMATE_COLUMN))
 
 
-def mark_month_rows(spark: SparkSession, table: str, mark: int | None) -> DataFrame:
-    """The stored rows of the mark month, read from that one partition folder only."""
+def mark_month_rows(spark: SparkSession, folder: str, mark: int | None) -> DataFrame:
+    """The stored rows of the mark month, read from that one partition of a table's folder of rows."""
     if mark is None:
         return spark.createDataFrame([], STORED_SCHEMA)
-    return read_table(spark, f"{table.rstrip('/')}/month={int(mark)}", base=table)
+    return read_table(spark, f"{folder.rstrip('/')}/month={int(mark)}", base=folder)
 
 
 def replay_monthly(
@@ -358,12 +354,13 @@ def replay_monthly(
         return total
     facts, parts = replay_sources(spark, current)
     mark, after = high_water(read_table(spark, table))
+    folder = rows_folder(spark, table)
     for mi in range(first, int(bounds["hi"]) + 1):
         run_id = f"replay-{mi}"
         rows = facts.where(F.col("month") <= F.lit(mi))
         candidates = since_high_water(attach_estimates(rows, snapshot_estimates(parts, mi)), mark)
-        fresh = unseen_rows(candidates.select(*PAYLOAD_COLUMNS), mark_month_rows(spark, table, mark), identity)
-        n, top = append_rows_observed(stage_batch(spark, table, run_id, to_stored(fresh, after), mark, after), table)
+        fresh = unseen_rows(candidates.select(*PAYLOAD_COLUMNS), mark_month_rows(spark, folder, mark), identity)
+        n, top = append_rows_observed(stage_batch(spark, table, run_id, to_stored(fresh, after), mark, after), folder)
         _write_log(spark, table, run_id, "committed", mark, after, n)
         total += n
         after += n

@@ -3,6 +3,11 @@
 Reads always use the declared stored schema, so an empty table (a directory
 with no data files yet) reads as zero rows of the right shape, and columns
 are selected by name, never by position.
+
+A table's rows lie in its own folder, or in the version that was published
+last.  A version is written in full before a one-row file makes it the current
+one, so readers see all of it or nothing, and a stopped write leaves no trace
+that they could see.
 """
 
 from __future__ import annotations
@@ -11,15 +16,17 @@ import tempfile
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lease_analytics.schemas import ID_COLUMN, PAYLOAD_COLUMNS, STORED_SCHEMA
 from lease_analytics.operators.normalize import conform_columns
 from lease_analytics.schemas import PAYLOAD_SCHEMA
 
 PARTITION_COLUMN = "month"
+VERSION_SCHEMA = StructType([StructField("version", LongType()), StructField("name", StringType())])
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,6 +60,38 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def _versions_path(table: str) -> str:
+    return f"{table.rstrip('/')}/_versions"
+
+
+def _newest_version(spark: SparkSession, table: str) -> tuple[int, str | None]:
+    try:
+        newest = spark.read.schema(VERSION_SCHEMA).parquet(_versions_path(table)).orderBy(F.desc("version")).first()
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        newest = None
+    return (0, None) if newest is None else (newest["version"], newest["name"])
+
+
+def rows_folder(spark: SparkSession, table: str) -> str:
+    """The folder that holds a table's rows: its newest published version, or its own folder."""
+    _, name = _newest_version(spark, table)
+    return table if name is None else f"{table.rstrip('/')}/_data/{name}"
+
+
+def write_version(rows: DataFrame, table: str) -> tuple[str, int]:
+    """Write rows beside a table's current ones, where no reader sees them; return the version's name and the count."""
+    name = uuid.uuid4().hex
+    return name, append_rows_observed(rows, f"{table.rstrip('/')}/_data/{name}")[0]
+
+
+def publish_version(spark: SparkSession, table: str, name: str) -> None:
+    """Make a written version the table's rows, in one step.  Earlier versions stay on disk."""
+    version, _ = _newest_version(spark, table)
+    spark.createDataFrame([(version + 1, name)], VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(_versions_path(table))
+
+
 def read_table(
     spark: SparkSession, path: str, schema: StructType = STORED_SCHEMA, base: str | None = None
 ) -> DataFrame:
@@ -64,6 +103,8 @@ def read_table(
     reader = spark.read.schema(schema)
     if base is not None:
         reader = reader.option("basePath", base)
+    else:
+        path = rows_folder(spark, path)
     return reader.parquet(path).select(*[f.name for f in schema.fields])
 
 
@@ -83,14 +124,11 @@ def append_rows(df: DataFrame, path: str) -> int:
     task and merges small ones.  The count is observed during the write
     itself, not by a second pass.
     """
-    obs = Observation("appended")
-    observed = df.hint("rebalance", PARTITION_COLUMN).observe(obs, F.count(F.lit(1)).alias("n"))
-    observed.write.mode("append").partitionBy(PARTITION_COLUMN).parquet(path)
-    return int(obs.get.get("n", 0) or 0)
+    return append_rows_observed(df, rows_folder(df.sparkSession, path))[0]
 
 
 def append_rows_observed(df: DataFrame, path: str) -> tuple[int, int | None]:
-    """Append like ``append_rows``; return the count and the newest month written, both observed."""
+    """Append like ``append_rows``, to a folder of rows; return the count and the newest month written, both observed."""
     obs = Observation("appended")
     observed = df.hint("rebalance", PARTITION_COLUMN).observe(
         obs, F.count(F.lit(1)).alias("n"), F.max(PARTITION_COLUMN).alias("top_month")

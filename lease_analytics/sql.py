@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lease_analytics.plans import audits, estimates, history, refresh, reports, scoring
+from lease_analytics.plans import audits, estimates, history, reconcile, refresh, reports, scoring
 
 # query name -> (query function of (spark, data folder), reference SQL)
 REFERENCE_QUERIES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]] = {
@@ -33,6 +33,7 @@ REFERENCE_QUERIES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str
     "buildings_without_estimate": (history.buildings_without_estimate, history.BUILDINGS_WITHOUT_ESTIMATE_SQL),
     "initial_load_resale_table": (refresh.initial_load_resale_table, refresh.INITIAL_LOAD_SQL),
     "refresh_into_empty_table": (refresh.refresh_into_empty_table, refresh.REFRESH_INTO_EMPTY_SQL),
+    "reconcile_resale_store": (reconcile.reconcile_resale_store, reconcile.RECONCILED_SQL),
     "estimator_scorecard": (scoring.estimator_scorecard, scoring.SCORECARD_SQL),
     "scorecard_by_town": (scoring.scorecard_by_town, scoring.SCORECARD_BY_TOWN_SQL),
     "scorecard_by_flat_type": (scoring.scorecard_by_flat_type, scoring.SCORECARD_BY_FLAT_TYPE_SQL),

@@ -9,11 +9,10 @@ from lease_analytics.plans.refresh import (
     incremental_refresh,
     initial_load,
     source_identity,
-    stage_batch,
     start_refresh,
 )
 from lease_analytics.schemas import PAYLOAD_SCHEMA
-from lease_analytics.sources.tables import append_rows, ensure_table, read_table, to_stored
+from lease_analytics.sources.tables import append_rows, ensure_table, read_table, to_stored, write_version
 
 SCHEMA = (
     "month string, town string, flat_type string, block string, street_name string, storey_range string, "
@@ -169,12 +168,18 @@ def test_stopped_refresh_is_finished_from_its_own_rows(spark, scratch):
     assert stored.select("transaction_id").distinct().count() == 5
 
 
-def test_stopped_initial_load_is_finished(spark, scratch):
-    current = snapshot(spark, [sale("2020-01", "A ST", "1", 23700, price=float(p)) for p in (1, 2, 3)])
-    batch = to_stored(enriched_snapshot(current), 0)
+def test_stopped_initial_load_leaves_nothing_behind(spark, scratch):
+    """The next load stores its own extracts, whatever the stopped one had written."""
+    current = lambda *prices: snapshot(spark, [sale("2020-01", "A ST", "1", 23700, price=p) for p in prices])
+    legacy = [current(1.0).drop("remaining_lease").where("false")]
     ensure_table(spark, scratch)
-    append_rows(stage_batch(spark, scratch, "initial-load", batch, None, 0).where("transaction_id = 2"), scratch)
-    assert initial_load(spark, [], current, scratch) == 3
-    assert sorted(r[0] for r in read_table(spark, scratch).select("transaction_id").collect()) == [1, 2, 3]
+    write_version(to_stored(enriched_snapshot(current(7.0, 8.0)), 0), scratch)
+    assert read_table(spark, scratch).isEmpty()
+    assert initial_load(spark, legacy, current(1.0, 2.0, 3.0), scratch) == 3
+    stored = lambda: sorted((r["transaction_id"], r["resale_price"]) for r in read_table(spark, scratch).collect())
+    assert stored() == [(1, 1.0), (2, 2.0), (3, 3.0)]
     with pytest.raises(ValueError, match="already holds rows"):
-        initial_load(spark, [], current, scratch)
+        initial_load(spark, legacy, current(4.0), scratch)
+    assert stored() == [(1, 1.0), (2, 2.0), (3, 3.0)]
+    later = snapshot(spark, [sale("2020-02", "A ST", "1", 23700, price=9.0)])
+    assert incremental_refresh(spark, later, scratch) == 1 and stored()[-1] == (4, 9.0)
