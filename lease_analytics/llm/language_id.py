@@ -24,7 +24,7 @@ FOLDS, HELD_OUT_FOLD = 4, 2
 #: Code points below this have a table of letters; those above are looked at one by one.
 _TABLE = 0x20000
 #: N-grams are counted in blocks of about this many.
-_GRAMS_TOGETHER = 3_000_000
+_GRAMS_TOGETHER = 1_000_000
 
 
 @cache

@@ -10,9 +10,10 @@ shingles that one of the two documents lacks.  Two uses follow:
   blocks depends on the set's size, so the join runs per size band.
 * The Hamming distance of a second sketch, in which a shingle flips one bit,
   is a lower bound of the number of differing shingles and discards most
-  false meetings before the exact comparison.  It has about as many bits as
-  the set has shingles; halves of a longer one are folded together to compare
-  it with a shorter one.
+  false meetings before the exact comparison.  It has four to eight bits for
+  every shingle of the set, so that it tells large sets apart too.  A longer
+  one is folded in half to compare it with a shorter one, and all are folded to
+  ``PARITY_WORDS`` words for a first, quicker comparison.
 
 A task spreads out the blocks of equal sets once.  In a group of many near copies each member is
 compared with the busiest member it meets, not with all others; only members
@@ -99,7 +100,7 @@ def block_keys(shingles: np.ndarray) -> np.ndarray:
 
 def parity_sketch(shingles: np.ndarray) -> np.ndarray:
     """A sketch in which every shingle flips one bit; from ``PARITY_WORDS`` 64-bit words on it grows with the set."""
-    size = max(64 * PARITY_WORDS, 1 << len(shingles).bit_length() >> 1)
+    size = max(64 * PARITY_WORDS, 4 << len(shingles).bit_length())
     bits = np.bincount((shingles >> np.uint64(7)).astype(np.int64) % size, minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
@@ -140,15 +141,17 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, sets in _text_blocks(batches):
         names = [set_name(s) for s in sets]
         new = [name not in seen and not seen.add(name) for name in names]
+        wide = [parity_sketch(s) for s in sets]
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(ids, pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array(names, pa.int64()),
-                _lists([parity_sketch(s) for s in sets]),
+                _lists([np.bitwise_xor.reduce(w.reshape(-1, PARITY_WORDS)) for w in wide]),
+                _lists(wide),
                 _lists([block_keys(s) if first else s[:0] for s, first in zip(sets, new)]),
             ],
-            ["key", "n_shingles", "node", "parity", "blocks"],
+            ["key", "n_shingles", "node", "parity", "wide", "blocks"],
         )
 
 
@@ -158,12 +161,12 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sketch(docs: DataFrame, key: str) -> DataFrame:
-    """Per row of ``docs``: key, number of shingles, the set's name, its parity sketch and its block keys.
+    """Per row of ``docs``: key, number of shingles, the set's name, its parity sketch in two widths and its block keys.
 
     Of equal sets in one task only the first has block keys.
     """
     return docs.select(F.col(key).cast("long"), F.col("text").cast("string")).mapInArrow(
-        _sketches, "key long, n_shingles long, node long, parity array<long>, blocks array<long>"
+        _sketches, "key long, n_shingles long, node long, parity array<long>, wide array<long>, blocks array<long>"
     )
 
 
@@ -192,10 +195,13 @@ def _may_link(a: str, b: str) -> Column:
     """Whether sizes and sketches leave room for the least similarity that links."""
     size_a, size_b, both = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles"), F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     near = lambda distance: distance * (100 + MIN_PERCENT) <= both * (100 - MIN_PERCENT)
+    distance = F.lit(0)
+    for k in range(PARITY_WORDS):
+        distance = distance + F.bit_count(F.get(f"{a}.parity", F.lit(k)).bitwiseXOR(F.get(f"{b}.parity", F.lit(k))))
     # Sets of similar size have sketches of one length, or of twice the other's.
-    at_length = lambda x, y: F.when(F.size(f"{x}.parity") > F.size(f"{y}.parity"), F.col(f"{x}.folded")).otherwise(F.col(f"{x}.parity"))
+    at_length = lambda x, y: F.when(F.size(f"{x}.wide") > F.size(f"{y}.wide"), F.col(f"{x}.folded")).otherwise(F.col(f"{x}.wide"))
     flips = F.zip_with(at_length(a, b), at_length(b, a), lambda p, q: F.bit_count(p.bitwiseXOR(q)))
-    return near(F.abs(size_a - size_b)) & near(F.aggregate(flips, F.lit(0), lambda total, n: total + n))
+    return near(F.abs(size_a - size_b)) & near(distance) & near(F.aggregate(flips, F.lit(0), lambda total, n: total + n))
 
 
 def _linked(pairs: DataFrame, docs: DataFrame, sketches: DataFrame, key: str) -> DataFrame:
@@ -228,9 +234,9 @@ def link_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     sketches = saved(sketch(docs, key), "sketches")
     meetings = saved(_meetings(sketches), "meetings")
-    nodes = sketches.select("node", "n_shingles", "parity").join(meetings.select("node").distinct(), "node", "left_semi")
-    half = (F.size("parity") / 2).cast("int")
-    folded = F.zip_with(F.slice("parity", 1, half), F.slice("parity", half + 1, half), lambda p, q: p.bitwiseXOR(q))
+    nodes = sketches.select("node", "n_shingles", "parity", "wide").join(meetings.select("node").distinct(), "node", "left_semi")
+    half = (F.size("wide") / 2).cast("int")
+    folded = F.zip_with(F.slice("wide", 1, half), F.slice("wide", half + 1, half), lambda p, q: p.bitwiseXOR(q))
     nodes = saved(nodes.dropDuplicates(["node"]).withColumn("folded", folded), "met-sets")
 
     first = _busiest_partners(meetings).alias("p").join(nodes.alias("x"), F.col("p.a") == F.col("x.node"))

@@ -334,6 +334,8 @@ def encode_texts(docs: DataFrame, model_file: str, n_best: int = N_BEST) -> Data
                 columns = [batch.column(i) for i, n in enumerate(batch.schema.names) if n != source]
                 columns += [pa.array(pieces, pa.list_(pa.int32())), pa.array(scores, pa.float64()), pa.array(others, pa.list_(other)), pa.array(exact, pa.bool_())]
                 yield pa.RecordBatch.from_arrays(columns, [*[n for n in batch.schema.names if n != source], *names])
+        # Workers outlive the task and its successors may need their memory.
+        own.forget()
 
     out = kept.drop("text").schema
     for field in schema.fields:
