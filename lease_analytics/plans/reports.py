@@ -145,31 +145,17 @@ def latest_sale_per_building(spark: SparkSession, folder: str) -> DataFrame:
     """Each building's most recent current sale, normalised, with its mean estimate.
 
     Ties on the month go to the highest price (a missing price ranks lowest),
-    then to the smallest remaining columns in stored order, nulls first.  The
-    pick is a minimum over a struct, an aggregation that Spark combines
-    map-side, so a building with very many sales costs no more than others.
+    then to the smallest remaining columns in stored order, nulls first.
+    Every task passes on one row per building at most, so a building with
+    very many sales costs no more than others.
     """
     current = read_current(spark, folder)
     require_valid_text(current)
     rows = normalize_current(current).where(F.col("street_name").isNotNull() & F.col("block").isNotNull())
-    rest = [c for c in SOURCE_COLUMNS if c not in ("month", "resale_price")]
-    price_key = F.when(F.col("resale_price").isNull(), F.lit(1)).otherwise(F.lit(0))
-    ranked = F.struct(
-        (-F.col("month")).alias("neg_month"),
-        price_key.alias("price_missing"),
-        (-F.col("resale_price")).alias("neg_price"),
-        *[F.col(c).alias(c) for c in rest],
-        F.col("month").alias("_month"),
-        F.col("resale_price").alias("_price"),
-    )
-    best = rows.groupBy(*_KEYS).agg(F.min(ranked).alias("_b"))
+    rest = [F.col(c).asc_nulls_first() for c in SOURCE_COLUMNS if c not in ("month", "resale_price")]
+    newest = consensus.first_per_group(rows, _KEYS, [F.desc("month"), F.desc_nulls_last("resale_price"), *rest])
     est = estimate_lease_starts(current, "weighted_avg", validate=False)
-    picked = best.select(
-        F.col("_b._month").alias("month"),
-        *[F.col(f"_b.{c}").alias(c) for c in rest],
-        F.col("_b._price").alias("resale_price"),
-    )
-    return picked.join(est, _KEYS, "left").select(*SOURCE_COLUMNS, ESTIMATE_COLUMN)
+    return newest.join(est, _KEYS, "left").select(*SOURCE_COLUMNS, ESTIMATE_COLUMN)
 
 
 def duplicate_sales_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,8 +16,10 @@ from pyspark.sql.types import StructType
 
 from lease_analytics.schemas import CATALOG_SCHEMA, extract_schema
 
+#: Ends the path of a CSV extract that may be compressed or not.
+EITHER_FORM = "{,.gz}"
 #: Paths of CSV extracts: a file, a compressed file, a folder of files, or a pattern for any of these.
-CSV_PATH = re.compile(r"\.csv(\.gz|\*)?/?$", re.IGNORECASE)
+CSV_PATH = re.compile(r"\.csv(\.gz|\*|\{,\.gz\})?/?$", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -43,6 +45,14 @@ def _bind(df: DataFrame, schema: StructType, where: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _require_one_form(files: list[str], path: str) -> None:
+    """Fail if an extract lies there both compressed and not, since its rows would be read twice."""
+    name = path.removesuffix(EITHER_FORM).rsplit("/", 1)[-1]
+    packed = [f"/{name}.gz" in f and f"/{name}/" not in f for f in files]
+    if any(packed) and not all(packed):
+        raise ValueError(f"extract {name} exists twice, compressed and not; remove one: {path}")
+
+
 def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """CSV fields as text under their header names; an empty field is null.
 
@@ -53,6 +63,8 @@ def _scan_csv(spark: SparkSession, path: str) -> DataFrame:
     reader = spark.read.options(header=True, escape='"', multiLine=True, emptyValue="")
     header = reader.csv(path).schema
     text = reader.schema(header).options(enforceSchema=False, mode="FAILFAST").csv(path)
+    if path.endswith(EITHER_FORM):
+        _require_one_form(text.inputFiles(), path)
     return text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns])
 
 
@@ -80,7 +92,7 @@ def read_catalog(
 ) -> list[ExtractEntry]:
     """The extract manifest, in union order.  It is a handful of rows, read to the driver.
 
-    With ``csv`` the extracts are ``<table>.csv``, ``<table>.csv.gz`` or a folder of that name.
+    With ``csv`` the extracts are ``<table>.csv``, ``<table>.csv.gz`` or a folder of that name, but only one of them.
     """
     cat = scan_snapshot(spark, table_path(folder, name), CATALOG_SCHEMA)
     rows = cat.orderBy("vintage").collect()
@@ -91,7 +103,7 @@ def read_catalog(
             role=r["role"],
             has_remaining_lease=bool(r["has_remaining_lease"]),
             period_label=r["period_label"],
-            path=f"{folder.rstrip('/')}/{r['table_name']}.csv*" if csv else table_path(folder, r["table_name"]),
+            path=f"{folder.rstrip('/')}/{r['table_name']}.csv{EITHER_FORM}" if csv else table_path(folder, r["table_name"]),
         )
         for r in rows
     ]

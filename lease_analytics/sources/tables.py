@@ -144,45 +144,35 @@ def high_water(stored: DataFrame) -> tuple[int | None, int]:
     return row["mark"], int(row["top"] or 0)
 
 
-def assign_ids(
-    df: DataFrame,
-    after: int = 0,
-    order: Sequence[str] = PAYLOAD_COLUMNS,
-    prefix: int = 3,
-    id_col: str = ID_COLUMN,
-) -> DataFrame:
+def write_in_order(df: DataFrame, order: Sequence[str], place: str = "_place") -> DataFrame:
+    """Write rows once, sorted over all partitions by ``order`` with nulls first, and read them back.
+
+    ``place`` holds each row's partition in its upper 31 bits and its position
+    there in the lower 33.  Spark cuts the partitions by ranges of the whole
+    order, so rows that share only its first columns spread over many tasks.
+    """
+    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order]).withColumn(place, F.monotonically_increasing_id())
+    path = new_table_path(df.sparkSession, "ordered-rows")
+    ordered.write.parquet(path)
+    return df.sparkSession.read.schema(ordered.schema).parquet(path)
+
+
+def assign_ids(df: DataFrame, after: int = 0, order: Sequence[str] = PAYLOAD_COLUMNS, id_col: str = ID_COLUMN) -> DataFrame:
     """Number rows ``after + 1 .. after + n`` without gaps, ordered by ``order`` ascending, nulls first.
 
-    The order's first ``prefix`` columns cut the rows into groups (month,
-    town, flat type for sales).  Each group's starting offset is a running
-    total over the group counts, a table as small as the number of groups;
-    rows are then numbered within their own group.  No single task sees more
-    than one group, and a hot building or month is spread over many groups.
-    Identical rows receive consecutive ids in any order, which is harmless
-    because they cannot be told apart.  The result is deterministic, so a
-    recomputed partition numbers its rows the same way.
+    The rows are written in order first; a row's id is then its position in
+    its partition plus the rows of all partitions before it.  Only the counts,
+    one row per partition, are summed in one task and sent to all others.
+    Rows equal in all of ``order`` receive consecutive ids in any order.
     """
-    head = list(order[:prefix])
-    rest = list(order[prefix:])
-    alias = {c: f"_g{i}" for i, c in enumerate(head)}
-    counts = df.groupBy(*head).agg(F.count(F.lit(1)).alias("_n"))
-    running = Window.orderBy(*[F.col(c).asc_nulls_first() for c in head]).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.select(
-        *[F.col(c).alias(alias[c]) for c in head],
-        F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
-    )
-    cond = None
-    for c in head:
-        e = df[c].eqNullSafe(offsets[alias[c]])
-        cond = e if cond is None else cond & e
-    joined = df.join(offsets, cond, "inner").drop(*alias.values())
-    within = Window.partitionBy(*head).orderBy(*[F.col(c).asc_nulls_first() for c in rest])
-    numbered = joined.withColumn(
-        id_col, (F.lit(int(after)) + F.col("_offset") + F.row_number().over(within)).cast("long")
-    )
-    return numbered.drop("_offset")
+    rows = write_in_order(df, order)
+    part = F.shiftright("_place", 33)
+    counts = rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    position = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    joined = rows.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+    return joined.withColumn(id_col, F.lit(int(after)) + F.col("_offset") + position + 1).drop("_part", "_place", "_offset")
 
 
 def to_stored(payload: DataFrame, after: int) -> DataFrame:

@@ -68,3 +68,13 @@ def test_every_header_and_value_is_checked(spark, scratch, extracts):
     part.write_bytes(text.replace(b"90.0", b"large", 1))
     with pytest.raises(Exception, match="large"):
         build_history_from_csv(spark, scratch).collect()
+
+
+def test_an_extract_in_two_forms_is_refused_and_backups_are_ignored(spark, scratch, extracts):
+    folder, frames = extracts
+    text = (folder / "old_b.csv").read_bytes()
+    (folder / "old_b.csv.bak").write_bytes(text)
+    assert build_history_from_csv(spark, scratch).count() == build_history(frames[:-1], frames[-1]).count()
+    (folder / "old_b.csv.gz").write_bytes(gzip.compress(text))
+    with pytest.raises(ValueError, match="old_b.csv exists twice"):
+        build_history_from_csv(spark, scratch)
