@@ -1,22 +1,27 @@
 """Spread documents evenly over shards while keeping linked documents together.
 
-Balanced label propagation: a document's label is its shard.  In every round
-linked documents move to the shard where most of their neighbours are, as
-far as that shard's quota has room.  Documents without links then fill the
-shards, so that their row counts differ by one at most.
+Balanced label propagation: a document's label is its shard.  Large groups of
+linked documents get a shard of their own choice first, while all have room.
+In every round the other linked documents move to the shard where most of
+their neighbours are, as far as rows that leave it and free places make room.
+Documents without links then fill the shards, so that their row counts differ
+by one at most.  Only a group larger than a shard is cut.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lease_analytics.llm.common import read_table, saved
 
 SHARDS = 40
-MAX_ROUNDS = 8
-#: A larger group can't move as a whole and is cut into parts of about this share of a shard.
-LARGEST_PART = 0.2
+#: Parts of at least this share of a shard are placed first; there are at most 100 of them for every shard.
+LARGE_PART = 0.01
+#: The rounds end when one unites less than this share of what is scattered.
+LEAST_PROGRESS = 0.001
 #: Rows that one task numbers.
 ROWS_PER_BLOCK = 1_000_000
 
@@ -35,49 +40,90 @@ def _by_shard(values: list[int], shard: str) -> Column:
 
 
 def link_parts(rows: DataFrame, quota: int) -> DataFrame:
-    """(row, part) of every row whose ``link`` another row shares; too large groups are cut into several parts."""
+    """(row, part) of every row whose ``link`` another row shares; groups larger than a shard are cut into several parts."""
     groups = rows.filter("link is not null").groupBy("link").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     # Read back from storage, the counts don't tie the join to their own partitioning, so Spark can split a large group.
     groups = saved(groups, "link-sizes")
-    parts = F.ceil(F.col("n") / max(1.0, quota * LARGEST_PART))
+    # Parts are cut by hash and differ a little in size, so they aim at less than a full shard.
+    parts = F.when(F.col("n") > quota, F.ceil(F.col("n") / max(1.0, quota * 0.9))).otherwise(1)
     joined = rows.join(groups.withColumn("parts", parts), "link")
     return joined.select("row", F.xxhash64("link", _spread("row", n=F.col("parts"))).alias("part"))
 
 
+def place_large_parts(sizes: list[tuple[int, int]], shards: int, quota: int) -> tuple[dict[int, int], list[int]]:
+    """The shard of each (part, rows) that fits into one, and the room left: largest first, into the tightest shard."""
+    room = [quota] * shards
+    homes = {}
+    for part, n in sorted(sizes, key=lambda p: (-p[1], p[0])):
+        fitting = [s for s in range(shards) if room[s] >= n]
+        if fitting:
+            homes[part] = min(fitting, key=lambda s: (room[s], s))
+            room[homes[part]] -= n
+    return homes, room
+
+
+def admitted_shares(flows: dict[tuple[int, int], int], room: list[int]) -> list[float]:
+    """For each shard, the largest share of the rows that want to enter which its room and the rows leaving it allow.
+
+    ``flows`` holds the rows that want to move by (from, to).
+    """
+    asked = Counter()
+    for (_, target), n in flows.items():
+        asked[target] += n
+    shares = [1.0] * len(room)
+    for _ in range(100):
+        leaving = Counter()
+        for (source, target), n in flows.items():
+            leaving[source] += n * shares[target]
+        shares = [min(1.0, max(0.0, r + leaving[s]) / asked[s]) if asked[s] else 1.0 for s, r in enumerate(room)]
+    return shares
+
+
 def propagate(members: DataFrame, shards: int, quota: int) -> DataFrame:
     """(row, part, shard) after moving the rows of each part towards its fullest shard.
 
-    All rows of a part are neighbours.  A shard takes in only what its quota
-    leaves room for; parts that find none try another shard in the next round.
+    All rows of a part are neighbours.  A part that a shard can't take in tries again in the next round.
     """
-    placed = saved(members.withColumn("shard", _spread("row", n=shards)), "labels")
+    members = saved(members, "linked-rows")
+    sizes = members.groupBy("part").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= quota * LARGE_PART)
+    homes, room = place_large_parts([tuple(r) for r in sizes.collect()], shards, quota)
+    seeds = members.sparkSession.createDataFrame(list(homes.items()), "part long, seed int")
+    # The other rows start where room is left, in proportion to it.
+    room = room if sum(room) else [1] * shards
+    ends = F.array(*[F.lit(sum(room[: s + 1])) for s in range(shards)])
+    start = F.size(F.filter(ends, lambda e: e <= F.pmod(F.xxhash64("row"), F.lit(sum(room)))))
+    labels = members.join(F.broadcast(seeds), "part", "left").select("row", "part", F.coalesce("seed", start).alias("shard"))
+    placed = saved(labels, "labels")
     # A part moves as a whole, so the rounds only need its rows per shard.
     tally = saved(placed.groupBy("part", "shard").agg(F.count(F.lit(1)).alias("n")), "tally")
-    for turn in range(MAX_ROUNDS):
+    places, turn = tally.count(), 0
+    while True:
         loads = {r[0]: r[1] for r in tally.groupBy("shard").agg(F.sum("n")).collect()}
-        room = [max(0, quota - loads.get(s, 0)) for s in range(shards)]
-        fullest = F.max(F.when(_by_shard(room, "shard") > 0, F.struct("n", F.xxhash64("part", "shard").alias("tie"), "shard")))
-        wishes = tally.groupBy("part").agg(F.sum("n").alias("size"), fullest.alias("to")).filter("size > to.n")
-        wishes = wishes.select("part", F.col("to.shard").alias("target"), (F.col("size") - F.col("to.n")).alias("moving"))
-        asked = {r[0]: r[1] for r in wishes.groupBy("target").agg(F.sum("moving")).collect()}
-        if not asked:
+        fullest = F.max(F.struct("n", F.xxhash64("part", "shard", F.lit(turn)).alias("tie"), "shard"))
+        wishes = tally.groupBy("part").agg(F.count(F.lit(1)).alias("places"), fullest.alias("to")).filter("places > 1")
+        wishes = wishes.select("part", F.col("to.shard").alias("target"))
+        moving = tally.join(wishes, "part").filter("shard <> target").groupBy("shard", "target").agg(F.sum("n"))
+        flows = {(r[0], r[1]): r[2] for r in moving.collect()}
+        if not flows:
             break
-        # Where more ask than fit, a share of the parts that fits on average is let in.
-        share = [min(1000, 950 * room[s] // asked[s]) if asked.get(s, 0) > room[s] else 1000 for s in range(shards)]
-        lucky = F.pmod(F.xxhash64("part", F.lit(turn)), F.lit(1000)) < _by_shard(share, "target")
-        moved = tally.join(wishes.filter(lucky).select("part", "target"), "part", "left")
+        shares = admitted_shares(flows, [quota - loads.get(s, 0) for s in range(shards)])
+        lucky = F.pmod(F.xxhash64("part", F.lit(turn)), F.lit(10_000)) < _by_shard([10_000 * s for s in shares], "target")
+        moved = tally.join(wishes.filter(lucky), "part", "left")
         tally = saved(moved.groupBy("part", F.coalesce("target", "shard").alias("shard")).agg(F.sum("n").alias("n")), "tally")
+        before, places, turn = places, tally.count(), turn + 1
+        if before - places <= LEAST_PROGRESS * before:
+            break
     homes = tally.groupBy("part").agg(F.max("shard").alias("home"), F.count(F.lit(1)).alias("places")).filter("places = 1")
     return placed.join(saved(homes.select("part", "home"), "homes"), "part", "left").select("row", "part", F.coalesce("home", "shard").alias("shard"))
 
 
-def _numbered(df: DataFrame, group: str, blocks: int) -> DataFrame:
+def _numbered(df: DataFrame, group: str, blocks: int, *order: str) -> DataFrame:
     """``df`` with ``place``, counting from 0 within ``group``; no task numbers more than one block of a group."""
     cut = df.withColumn("_block", _spread("row", n=blocks))
     sizes = cut.groupBy(group, "_block").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(group, "_block", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy(group, "_block").orderBy("row")
+    within = Window.partitionBy(group, "_block").orderBy(*order, "row")
     counted = cut.join(offsets, [group, "_block"]).withColumn("place", F.col("_before") + F.row_number().over(within) - 1)
     return counted.drop("_block", "_before")
 
@@ -91,8 +137,8 @@ def assign_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
     quotas = [total // shards + (s < total % shards) for s in range(shards)]
     blocks = total // ROWS_PER_BLOCK + 1
     placed = propagate(link_parts(rows, total // shards), shards, total // shards)
-    # Parts stay together in the numbering, so what exceeds a quota comes from few of them.
-    settled = saved(_numbered(placed.select("row", "shard"), "shard", blocks), "settled")
+    # Parts stay together in a block's numbering, so what exceeds a quota comes from few of them.
+    settled = saved(_numbered(placed, "shard", blocks, "part").select("row", "shard", "place"), "settled")
     fits = F.col("place") < _by_shard(quotas, "shard")
     taken = _counts(settled.filter(fits), "shard")
     free = rows.select("row").join(settled.filter(fits).select("row"), "row", "left_anti")

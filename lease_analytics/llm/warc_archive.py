@@ -7,6 +7,12 @@ payload's digest is computed again when it is read.
 
 from __future__ import annotations
 
+import gzip
+import io
+import re
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +21,10 @@ from lease_analytics.sources.tables import new_table_path
 
 #: Shorter payloads are stored as responses even if they repeat.
 MIN_REVISIT_BYTES = 100
+#: Names a revisit record whose payload equals that of the record it refers to.
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+#: Payload bytes that a reading task passes on at once.
+BYTES_PER_BATCH = 16 << 20
 _END = "\r\n"
 
 
@@ -22,13 +32,20 @@ def _digest(payload: Column) -> Column:
     return F.sha2(payload.cast("binary"), 256)
 
 
-def describe_pages(pages: DataFrame) -> DataFrame:
+def _utc(time: Column) -> Column:
+    return F.date_format(F.to_utc_timestamp(time, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+
+
+def describe_pages(pages: DataFrame, fetched: str | None = None) -> DataFrame:
     """One row per page (page_id, url, html) with its WARC header; the payload is named by digest.
 
     Of equal payloads of at least ``MIN_REVISIT_BYTES`` the one with the
     smallest page_id is the response and the others revisit it.  A null id
     comes after all others; among repeated rows any one is the response.
+    ``fetched`` names the column with the time of capture; without it, or
+    where it is null, records are dated by the time of archiving.
     """
+    now = F.current_timestamp()
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select(
         F.monotonically_increasing_id().alias("row"),
@@ -36,11 +53,14 @@ def describe_pages(pages: DataFrame) -> DataFrame:
         "url",
         _digest(payload).alias("digest"),
         F.octet_length(payload).cast("long").alias("bytes"),
+        _utc(now if fetched is None else F.coalesce(fetched, now)).alias("date"),
     )
     rows = saved(rows, "page-digests")
     place = F.struct(F.col("page_id").isNull().alias("last"), F.col("page_id"), F.col("row"))
     repeated = rows.filter(F.col("bytes") >= MIN_REVISIT_BYTES).groupBy("digest").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-    joined = rows.join(repeated.filter("n > 1").select("digest", "first"), "digest", "left")
+    # Read back from storage, they don't tie the join to their own partitioning, so Spark can split a frequent payload.
+    repeated = saved(repeated.filter("n > 1").select("digest", "first"), "repeated-payloads")
+    joined = rows.join(repeated, "digest", "left")
     revisit = F.col("first").isNotNull() & (F.col("first.row") != F.col("row"))
     field = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(_END))
     page = lambda c: F.concat(F.lit("<urn:page:"), F.coalesce(c.cast("string"), F.lit("")), F.lit(">"))
@@ -48,9 +68,10 @@ def describe_pages(pages: DataFrame) -> DataFrame:
         F.lit(f"WARC/1.1{_END}"),
         field("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
         field("WARC-Record-ID", page(F.col("page_id"))),
+        field("WARC-Date", F.col("date")),
         F.coalesce(field("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]", "")), F.lit("")),
         field("WARC-Payload-Digest", F.concat(F.lit("sha256:"), F.col("digest"))),
-        F.when(revisit, field("WARC-Refers-To", page(F.col("first.page_id")))).otherwise(""),
+        F.when(revisit, F.concat(field("WARC-Profile", F.lit(REVISIT_PROFILE)), field("WARC-Refers-To", page(F.col("first.page_id"))))).otherwise(""),
         field("Content-Length", F.col("bytes").cast("string")),
     )
     return joined.select("row", "digest", header.alias("header"))
@@ -78,6 +99,47 @@ def write_warc_files(records: DataFrame, path: str) -> None:
     records.select(whole.alias("value")).write.option("lineSep", _END * 2).option("compression", "gzip").text(path)
 
 
+def _records(path: str, content: bytes) -> Iterator[tuple[str, str, bytes]]:
+    """(path, header, payload) of each record of a file, unpacked piece by piece."""
+    stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
+    while line := stream.readline():
+        if not line.strip():
+            continue
+        lines = [line]
+        while (line := stream.readline()).strip():
+            lines.append(line)
+        header = b"".join(lines).decode("utf-8", "replace")
+        length = re.search(r"(?im)^content-length:\s*(\d+)", header)
+        payload = stream.read(int(length[1])) if length else b""
+        if not header.startswith("WARC/") or not length or len(payload) < int(length[1]):
+            raise ValueError(f"{path}: damaged record {header[:200]!r}")
+        yield path, header, payload
+
+
+def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
+    """The records (path, header, payload) of WARC files from any source, gzipped or not.
+
+    A task reads one file at a time and holds it packed, so files may have up
+    to 2 GB.  An incomplete record stops the job.
+    """
+
+    def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names = ["path", "header", "payload"]
+        for batch in batches:
+            rows, size = [], 0
+            for name, content in zip(batch["path"], batch["content"]):
+                for record in _records(name, content):
+                    rows.append(record)
+                    size += len(record[2])
+                    if size >= BYTES_PER_BATCH:
+                        yield pd.DataFrame(rows, columns=names)
+                        rows, size = [], 0
+            yield pd.DataFrame(rows, columns=names)
+
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    return files.mapInPandas(parse, "path string, header string, payload binary")
+
+
 def header_field(name: str) -> Column:
     """A field of the ``header`` column; null if it is missing."""
     value = F.regexp_extract("header", rf"(?m)^{name}: (.*)$", 1)
