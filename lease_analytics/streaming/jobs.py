@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -188,13 +188,13 @@ def stream_residuals_by_month(
     files_per_batch: int = 1,
     lateness: str = "45 days",
 ) -> DataFrame:
-    """Per sale month, residual accuracy of the given estimates, emitted once the month closes.
+    """Per sale month, residual accuracy of the given estimates over every sale that arrived in time.
 
     Each arriving sale is joined to the static per-building estimates (a
     stream-static join) and aggregated by its sale month.  The watermark
-    trails the newest sale month by ``lateness``; a month is emitted when the
-    watermark passes it, and sales arriving for a closed month are dropped.
-    Months still open when the input ends are not emitted.
+    trails the newest sale month by ``lateness``.  ``closed`` tells whether it
+    has passed a month: sales that arrive for such a month later are dropped,
+    while the figures of an open month may still change.
     """
     obs = parsed_observations(sale_stream(spark, landing, files_per_batch))
     timed = obs.withColumn(
@@ -217,9 +217,14 @@ def stream_residuals_by_month(
             F.max("month").alias("month"),
         )
     )
-    writer = per_month.writeStream.outputMode("append").format("parquet").option("path", output)
+    writer = per_month.writeStream.outputMode("update").foreachBatch(lambda df, bid: _write_batch(df, output, bid))
     _run(writer, checkpoint)
-    done = spark.read.parquet(output)
+    # Each batch holds the totals of the months it changed; a month's newest totals count.
+    changes = _read_batches(spark, output, per_month.schema)
+    totals = F.struct(*per_month.columns)
+    newest = changes.groupBy("month").agg(F.max_by(totals, "batch_id").alias("t")).select("t.*")
+    mark = F.max("sale_time").over(Window.partitionBy()) - F.expr(f"interval {lateness}")
+    done = newest.withColumn("closed", F.col("sale_time") <= mark)
     n = F.col("n").cast("double")
     variance = F.when(
         F.col("n") >= 2,
@@ -231,6 +236,7 @@ def stream_residuals_by_month(
         F.col("n").cast("long").alias("n"),
         variance.alias("variance"),
         *[(F.lit(100.0) * F.col(f"w{k}") / n).alias(f"pct_within_{k}") for k in (0, 1, 2)],
+        "closed",
     )
 
 

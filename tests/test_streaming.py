@@ -5,9 +5,10 @@ from decimal import ROUND_HALF_EVEN, Decimal
 
 from lease_analytics.operators.consensus import value_profile
 from lease_analytics.schemas import METHODS
-from lease_analytics.streaming import stream_implied_start_frequencies, stream_lease_estimates
+from lease_analytics.streaming import stream_implied_start_frequencies, stream_lease_estimates, stream_residuals_by_month
 from lease_analytics.sources.tables import new_table_path
 from test_estimators import SCHEMA, sale_rows
+from test_refresh import sale
 
 
 def brute(values):
@@ -64,3 +65,19 @@ def test_estimate_stream_equals_batch_estimates(spark):
     want = estimate_all_methods(every)
     as_set = lambda df: {(r["street_name"], r["block"], r["method"], r["lease_start_mth"]) for r in df.collect()}
     assert as_set(got) == as_set(want)
+
+
+def test_residual_stream_returns_open_months_and_drops_late_sales(spark):
+    """The second file adds to the open month of March; January has closed when the last one arrives."""
+    landing, base = new_table_path(spark, "landing"), new_table_path(spark, "stream")
+    files = [
+        [sale("2020-01", "S", "1", 23700), sale("2020-01", "S", "1", 23702), sale("2020-03", "S", "1", 23701)],
+        [sale("2020-03", "S", "1", 23704), sale("2020-04", "S", "1", 23701)],
+        [sale("2020-01", "S", "1", 23701), sale("2020-04", "S", "1", 23701)],
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+    estimates = spark.createDataFrame([("S", "1", 23701)], "street_name string, block string, lease_start_mth int")
+    found = stream_residuals_by_month(spark, landing, estimates, f"{base}/out", f"{base}/ckpt").collect()
+    months = {r["month"] - 12 * 2020: (r["n"], r["variance"], r["pct_within_0"], r["pct_within_1"], r["closed"]) for r in found}
+    assert months == {1: (2, 2.0, 0.0, 100.0, True), 3: (2, 4.5, 50.0, 50.0, False), 4: (2, 0.0, 100.0, 100.0, False)}
