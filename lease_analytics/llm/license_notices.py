@@ -17,6 +17,16 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License.",
         "Released under the GPL, version 2 or later.",
     ],
+    "LGPL": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License.",
+        "Released under the LGPL, version 2.1 or later.",
+    ],
+    "AGPL": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.",
+        "Released under the AGPL, version 3 or later.",
+    ],
     "BSD": [
         "Use of this source code is governed by a BSD-style license.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted.",
@@ -38,6 +48,75 @@ NOTICES = {
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
         "Licensed under CC BY-SA 4.0.",
     ],
+    "CC-BY-ND": [
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-ND 4.0.",
+    ],
+    "CC-BY-NC-SA": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+        "Licensed under CC BY-NC-SA 4.0.",
+    ],
+    "CC-BY-NC-ND": [
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+        "Licensed under CC BY-NC-ND 4.0.",
+    ],
+    "CC0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Released under the CC0 1.0 Universal Public Domain Dedication.",
+    ],
+    "ISC": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.",
+        "This project is licensed under the ISC License.",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+        "Released into the public domain under the Unlicense.",
+    ],
+}
+
+#: Licences whose notices differ in single words only.  The classifier learns each group as one family.
+RELATED = [
+    ["GPL", "LGPL", "AGPL"],
+    ["CC-BY", "CC-BY-NC", "CC-BY-SA", "CC-BY-ND", "CC-BY-NC-SA", "CC-BY-NC-ND"],
+]
+
+#: Words that tell related licences apart, and what they stand for.
+MARKS = {
+    "lesser": "L",
+    "lgpl": "L",
+    "affero": "A",
+    "agpl": "A",
+    "noncommercial": "NC",
+    "nc": "NC",
+    "sharealike": "SA",
+    "sa": "SA",
+    "noderivatives": "ND",
+    "noderivs": "ND",
+    "nd": "ND",
+}
+
+#: A licence is denied where one of the first words stands up to three words before one of the second.
+DENIALS = ["not", "never", "longer", "cannot", "isn", "aren", "wasn"]
+GRANTS = ["licensed", "released", "distributed", "governed", "available", "subject", "granted", "permitted"]
+
+#: Licence by the beginning of its identifier in an SPDX tag, the first that fits.
+IDENTIFIERS = {
+    "Apache-2.0": "Apache-2.0",
+    "MIT": "MIT",
+    "GPL-": "GPL",
+    "LGPL-": "LGPL",
+    "AGPL-": "AGPL",
+    "BSD-": "BSD",
+    "MPL-2.0": "MPL-2.0",
+    "CC-BY-NC-SA-": "CC-BY-NC-SA",
+    "CC-BY-NC-ND-": "CC-BY-NC-ND",
+    "CC-BY-NC-": "CC-BY-NC",
+    "CC-BY-SA-": "CC-BY-SA",
+    "CC-BY-ND-": "CC-BY-ND",
+    "CC-BY-": "CC-BY",
+    "CC0-": "CC0",
+    "ISC": "ISC",
+    "Unlicense": "Unlicense",
 }
 
 #: Sentences that use the same words but state no licence.

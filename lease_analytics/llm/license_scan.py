@@ -4,11 +4,14 @@ A logistic regression over hashed words and word pairs gives each paragraph
 a licence family or ``unknown``.  It is trained on usual wordings that are
 shortened and surrounded by words of the corpus.  Its confidence is then
 calibrated on examples that it has not seen, and a prediction only counts if
-the paragraph also holds most words of one of the family's wordings.
+the paragraph also holds most words of one of the family's wordings.  That
+comparison also tells related licences apart, by the words in which they
+differ, and drops notices that deny a licence.  SPDX tags are read as written.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lease_analytics.llm.common import read_table
 from lease_analytics.llm.hashing import mixed, placed_words
-from lease_analytics.llm.license_notices import NOTICES, OTHER
+from lease_analytics.llm.license_notices import DENIALS, GRANTS, IDENTIFIERS, MARKS, NOTICES, OTHER, RELATED
 
 UNKNOWN = "unknown"
 #: The training examples are surrounded by words of so many documents, and of so many characters of each, at most.
@@ -30,6 +33,9 @@ LINE_WORDS = 64
 #: Paragraphs are read in pieces of this length.  They overlap by more words than any wording has, so each lies within one.
 PIECE_WORDS, PIECE_STEP = 40, 16
 MIN_SIMILARITY = 0.7
+#: A denial may stand so many words before the notice.
+DENIAL_REACH = 3
+_TAG = re.compile(r"SPDX-License-Identifier:[ \t]*([\w.+()-]+(?:[ \t]+(?:AND|OR|WITH)[ \t]+[\w.+()-]+)*)")
 _FEATURES = 1 << 15
 _EDGES = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -90,6 +96,61 @@ def _stretch(piece: np.ndarray, wording: np.ndarray) -> tuple[int, int]:
     return begin + int(shared[0]), begin + int(shared[-1]) + 1
 
 
+def _word(word: str) -> int:
+    return int(_placed(word)[1][0])
+
+
+def _marks(words: np.ndarray) -> frozenset[str]:
+    """What the words say that tells related licences apart."""
+    return frozenset(_MARKS[w] for w in words.tolist() if w in _MARKS)
+
+
+def _denied(words: np.ndarray) -> bool:
+    """Whether the words deny a grant, as in "is not licensed under"."""
+    grants = np.flatnonzero(np.isin(words, _GRANTS))
+    return any(np.isin(words[max(0, k - DENIAL_REACH) : k], _DENIALS).any() for k in grants)
+
+
+def _compared(piece: np.ndarray, licenses: list[str]) -> tuple[float, str, int]:
+    """The wording that shares most of its words with a piece: that share, its licence and its number."""
+    alike, _, name, k = max((np.isin(np.unique(t), piece).mean(), len(t), n, i) for n in licenses for i, t in enumerate(TEMPLATES[n]))
+    return float(alike), name, k
+
+
+def _confirmed(words: np.ndarray, first: int, end: int, family: str) -> tuple[float, str, int, int] | None:
+    """(similarity, licence, first word, word after the last) of the notice in a piece, if it states one of a family."""
+    related = next((group for group in RELATED if family in group), [family])
+    piece = words[first:end]
+    alike, name, wording = _compared(piece, related)
+    if alike < MIN_SIMILARITY:
+        return None
+    a, b = _stretch(piece, TEMPLATES[name][wording])
+    if _denied(words[max(0, first + a - DENIAL_REACH) : first + b]):
+        return None
+    if len(related) > 1:
+        stated = _marks(piece[a:b])
+        meant = [n for n in related if _marks(np.concatenate(TEMPLATES[n])) == stated]
+        if not meant:
+            return None
+        alike, name, wording = _compared(piece, meant)
+        if alike < MIN_SIMILARITY:
+            return None
+        a, b = _stretch(piece, TEMPLATES[name][wording])
+    return alike, name, first + a, first + b
+
+
+def _tags(text: str) -> list[dict]:
+    """The licences named by SPDX tags; those of no known family are left out."""
+    out = []
+    for tag in _TAG.finditer(text):
+        for name in re.finditer(r"[\w.+-]+", tag[1]):
+            family = next((f for start, f in IDENTIFIERS.items() if name[0].startswith(start)), None)
+            if family:
+                begin = tag.start() if name.start() == 0 else tag.start(1) + name.start()
+                out.append({"family": family, "start": begin, "end": tag.start(1) + name.end(), "probability": 1.0, "similarity": 1.0})
+    return out
+
+
 @dataclass
 class LicenseModel:
     """Weights of every feature and family, a temperature and a threshold for the family's probability."""
@@ -117,18 +178,21 @@ class LicenseModel:
         best, chance = chances.argmax(axis=1), chances.max(axis=1)
         found = []
         for k in np.flatnonzero((best > 0) & (chance >= self.threshold)):
-            piece, family = words[first[k] : end[k]], self.families[best[k]]
-            alike, _, wording = max(((np.isin(np.unique(t), piece).mean(), len(t), i) for i, t in enumerate(TEMPLATES[family])))
-            if alike >= MIN_SIMILARITY:
-                a, b = (0, len(piece)) if whole[k] else _stretch(piece, TEMPLATES[family][wording])
-                found.append((float(chance[k]), float(alike), family, int(first[k]) + a, int(first[k]) + b))
-        out = []
+            notice = _confirmed(words, int(first[k]), int(end[k]), self.families[best[k]])
+            if notice:
+                alike, family, a, b = notice
+                if whole[k]:
+                    a, b = int(first[k]), int(end[k])
+                found.append((float(chance[k]), alike, family, a, b))
+        tags = _tags(text)
+        out = list(tags)
         for chance, alike, family, a, b in _merged(found):
             until = starts[b] if b < len(words) else len(raw)
             span = raw[starts[a] : until].decode("utf-8", "replace").rstrip()
             begin = len(raw[: starts[a]].decode("utf-8", "replace"))
-            out.append({"family": family, "start": begin, "end": begin + len(span), "probability": chance, "similarity": alike})
-        return out
+            if not any(t["start"] < begin + len(span) and begin < t["end"] and t["family"] == family for t in tags):
+                out.append({"family": family, "start": begin, "end": begin + len(span), "probability": chance, "similarity": alike})
+        return sorted(out, key=lambda n: (n["start"], n["end"]))
 
 
 def _merged(found: list[tuple]) -> list[tuple]:
@@ -150,6 +214,10 @@ def _merged(found: list[tuple]) -> list[tuple]:
 
 
 TEMPLATES = {family: [_placed(t)[1] for t in texts] for family, texts in NOTICES.items()}
+#: The classifier's families: related licences count as the first of them.
+FAMILIES = [name for name in NOTICES if not any(name in group[1:] for group in RELATED)]
+_MARKS = {_word(word): mark for word, mark in MARKS.items()}
+_DENIALS, _GRANTS = (np.array([_word(w) for w in words], dtype=np.uint64) for words in (DENIALS, GRANTS))
 
 
 def _examples(background: list[str], rng: np.random.Generator) -> tuple[list[str], np.ndarray]:
@@ -157,7 +225,8 @@ def _examples(background: list[str], rng: np.random.Generator) -> tuple[list[str
     fill = [w for text in background for w in text.split()[:500]] or ["the", "of", "and"]
     around = lambda most: [fill[i] for i in rng.integers(len(fill), size=rng.integers(0, most + 1))]
     texts, labels = [], []
-    for label, wordings in enumerate([OTHER, *NOTICES.values()]):
+    groups = [next((group for group in RELATED if name in group), [name]) for name in FAMILIES]
+    for label, wordings in enumerate([OTHER, *([w for name in group for w in NOTICES[name]] for group in groups)]):
         for k in range(EXAMPLES_PER_FAMILY):
             words = wordings[k % len(wordings)].split()
             kept = [w for w in words if rng.random() > 0.08]
@@ -173,7 +242,7 @@ def train(background: list[str], seed: int = 7) -> LicenseModel:
     """Fit the regression on four fifths of the examples and calibrate it on the rest."""
     rng = np.random.default_rng(seed)
     texts, labels = _examples(sorted(background), rng)
-    families = [UNKNOWN, *NOTICES]
+    families = [UNKNOWN, *FAMILIES]
     order = rng.permutation(len(texts))
     cut = len(order) * 4 // 5
 

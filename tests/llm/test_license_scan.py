@@ -54,3 +54,28 @@ def test_notices_are_found_anywhere_in_a_long_paragraph(vocabulary, rng):
 def test_pieces_overlap_by_the_longest_wording():
     longest = max(len(t) for wordings in license_scan.TEMPLATES.values() for t in wordings)
     assert license_scan.PIECE_WORDS - license_scan.PIECE_STEP >= longest
+
+
+# The notices below are made up for the test.
+STATED = {
+    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License.": ["AGPL"],
+    "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published": ["LGPL"],
+    "The text is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.": ["CC-BY-ND"],
+    "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA"],
+    "This work is licensed under a Creative Commons Attribution 4.0 International License (CC BY 4.0).": ["CC-BY"],
+    "This project is not licensed under the terms of the MIT license.": [],
+    "This project is no longer released under the MIT License.": [],
+    "// SPDX-License-Identifier: MIT": ["MIT"],
+    "# SPDX-License-Identifier: (LGPL-2.1-only OR CC-BY-NC-4.0)": ["LGPL", "CC-BY-NC"],
+    "SPDX-License-Identifier: LicenseRef-house-rules": [],
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": ["ISC"],
+    "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+    "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": ["CC0"],
+}
+
+
+def test_related_licenses_denials_and_tags(vocabulary, rng):
+    prose = lambda: " ".join(rng.choices(vocabulary, k=40))
+    model = license_scan.train([prose() for _ in range(50)])
+    found = {text: [n["family"] for n in model.notices(f"{prose()}\n{text}\n{prose()}")] for text in STATED}
+    assert found == STATED
