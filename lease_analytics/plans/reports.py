@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lease_analytics.functions import months as m
 from lease_analytics.operators import consensus
+from lease_analytics.operators.medians import exact_medians
 from lease_analytics.operators.normalize import normalize_current, observations, require_valid_text
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_lease_starts
 from lease_analytics.plans.history import REMAINING_LEASE_AT_SALE_SQL, remaining_lease_at_sale
@@ -328,14 +329,14 @@ def price_per_sqm_by_town_month(spark: SparkSession, folder: str) -> DataFrame:
         F.when(F.col("floor_area_sqm") > 0, F.col("resale_price") / F.col("floor_area_sqm")).alias("price"),
     )
     # Filtered after grouping, so that a bad month fails even on a sale without a price.
+    means = priced.groupBy("town", "month").agg(F.count("price").alias("n_sales"), F.avg("price").alias("mean_price_per_sqm"))
+    medians = exact_medians(priced, ["town", "month"], "price", out="median_price_per_sqm").alias("m")
+    alike = [F.col(f"s.{c}").eqNullSafe(F.col(f"m.{c}")) for c in ("town", "month")]
     return (
-        priced.groupBy("town", "month")
-        .agg(
-            F.count("price").alias("n_sales"),
-            F.median("price").alias("median_price_per_sqm"),
-            F.avg("price").alias("mean_price_per_sqm"),
-        )
-        .filter("n_sales > 0")
+        means.filter("n_sales > 0")
+        .alias("s")
+        .join(medians, alike)
+        .select("s.town", "s.month", "n_sales", "median_price_per_sqm", "mean_price_per_sqm")
     )
 
 

@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lease_analytics.plans import audits, estimates, history, reconcile, refresh, reports, scoring
+from lease_analytics.plans import audits, buildings, comparables, estimates, history, reconcile, refresh, reports, scoring
 
 # query name -> (query function of (spark, data folder), reference SQL)
 REFERENCE_QUERIES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str]] = {
@@ -31,6 +31,9 @@ REFERENCE_QUERIES: dict[str, tuple[Callable[[SparkSession, str], DataFrame], str
     ),
     "remaining_lease_at_sale": (history.remaining_lease_at_sale, history.REMAINING_LEASE_AT_SALE_SQL),
     "buildings_without_estimate": (history.buildings_without_estimate, history.BUILDINGS_WITHOUT_ESTIMATE_SQL),
+    "building_register": (buildings.building_register, buildings.BUILDING_REGISTER_SQL),
+    "legacy_building_lease_starts": (buildings.legacy_building_lease_starts, buildings.LEGACY_STARTS_SQL),
+    "price_against_comparable_sales": (comparables.price_against_comparable_sales, comparables.COMPARABLE_SALES_SQL),
     "initial_load_resale_table": (refresh.initial_load_resale_table, refresh.INITIAL_LOAD_SQL),
     "refresh_into_empty_table": (refresh.refresh_into_empty_table, refresh.REFRESH_INTO_EMPTY_SQL),
     "reconcile_resale_store": (reconcile.reconcile_resale_store, reconcile.RECONCILED_SQL),
