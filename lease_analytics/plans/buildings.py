@@ -70,7 +70,8 @@ def register(spelled: DataFrame) -> DataFrame:
 def building_register(spark: SparkSession, folder: str) -> DataFrame:
     """All buildings of the five extracts, with different spellings merged.
 
-    The table of spellings is written to the shared folder and read back.
+    The table of spellings is written to the shared folder and read back, so
+    that joins on buildings never keep a row without a key from being checked.
     """
     entries = read_catalog(spark, folder)
     parts = []

@@ -29,7 +29,7 @@ def test_bad_text_fails_even_without_a_key(spark):
     raw = spark.createDataFrame([("HIGH STREET", "1", "A", "2020-01"), (None, "1", "A", "soon")], "street_name string, block string, town string, text string")
     sales = raw.withColumn("month", m.period_index("text")).selectExpr("street_name", "block", "town", "month", "cast(null as long) as implied_start")
     with pytest.raises(PySparkException, match="soon"):
-        buildings.register(buildings.spellings(sales)).collect()
+        buildings.spellings(sales).collect()
 
 
 def test_most_evidence_gives_the_lease_start(spark):
