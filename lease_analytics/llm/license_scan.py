@@ -303,6 +303,8 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence families stated in every document, and where."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     chosen = docs.filter("text is not null").select(F.xxhash64("doc_id").alias("h"), F.substring("text", 1, BACKGROUND_CHARACTERS).alias("text"))
-    background = [r["text"] for r in chosen.orderBy("h", "text").limit(BACKGROUND_DOCUMENTS).collect()]
+    # The documents are chosen first, so that tasks send no other texts.
+    last = max((r["h"] for r in chosen.select("h").orderBy("h").limit(BACKGROUND_DOCUMENTS).collect()), default=0)
+    background = [r["text"] for r in chosen.filter(F.col("h") <= last).orderBy("h", "text").limit(BACKGROUND_DOCUMENTS).collect()]
     found = scan(docs, train(background))
     return found.select("doc_id", F.array_sort(F.array_distinct(F.col("notices.family"))).alias("licenses"), "notices")
