@@ -47,3 +47,25 @@ def exact_medians(
     in_order = Window.partitionBy(*keys, "_bin").orderBy(value)
     ranked = inside.withColumn("_end", F.col("_before") + F.sum("_n").over(in_order)).where(holds_middle("_n"))
     return ranked.groupBy(*keys).agg(((F.min(value) + F.max(value)) / 2).alias(out), F.max("_total").alias(count))
+
+
+def trailing_medians(
+    df: DataFrame, keys: Sequence[str], period: str, span: int, value: str, out: str = "median", count: str = "n"
+) -> DataFrame:
+    """The exact median over the ``span`` periods before each period in which a group has rows: ``(keys, period, out, count)``.
+
+    Equal values are counted first and shuffled once, sorted by period.  A task
+    holds the distinct values of ``span`` periods at a time, so no row is
+    copied to the periods that look back on it.  Null values only name their
+    period, and an even count gives the mean of the middle two values.
+    """
+    counted = df.groupBy(*keys, period, value).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*keys).orderBy(period).rangeBetween(-span, -1)
+    known = F.when(F.col(value).isNotNull(), F.col("_n"))
+    seen = counted.select(
+        *keys,
+        period,
+        F.percentile(value, 0.5, F.col("_n")).over(before).alias(out),
+        F.coalesce(F.sum(known).over(before), F.lit(0)).alias(count),
+    )
+    return seen.groupBy(*keys, period).agg(F.first(out).alias(out), F.first(count).alias(count))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lease_analytics.operators.medians import exact_medians
+from lease_analytics.operators.medians import trailing_medians
 from lease_analytics.sources.extracts import scan_snapshot, table_path
 from lease_analytics.schemas import STORED_SCHEMA
 
@@ -21,21 +21,17 @@ def compare_prices(stored: DataFrame, months: int = COMPARED_MONTHS) -> DataFram
     """Every sale's price per square metre against the median of its street and flat type in the months before.
 
     All sales of a street, flat type and month share their comparable sales.
-    So equal prices are counted first, each count is passed on to the months
-    that look back on it, and one median per street, type and month is joined
-    to the sales.  Sales of the same month are never compared.
+    So one median per street, type and month is joined to the sales.  Sales of
+    the same month are never compared.
     """
     price = F.when(_usable("resale_price") & _usable("floor_area_sqm"), F.col("resale_price") / F.col("floor_area_sqm"))
     sales = stored.select(
         "transaction_id", "street_name", F.translate("flat_type", "-", " ").alias("flat_type"), "month", price.alias("price_per_sqm")
     )
-    cell = ["street_name", "flat_type", "month"]
-    known = sales.where("price_per_sqm is not null and street_name is not null and flat_type is not null")
-    counted = known.groupBy(*cell, "price_per_sqm").agg(F.count(F.lit(1)).alias("copies"))
-    later = F.explode(F.sequence(F.col("month") + 1, F.col("month") + months)).alias("month")
-    seen = counted.select("street_name", "flat_type", later, "price_per_sqm", "copies")
-    usual = exact_medians(seen, cell, "price_per_sqm", "copies", out="comparable_price_per_sqm", count="n_comparable")
-    return sales.join(usual, cell, "left").select(
+    place = ["street_name", "flat_type"]
+    placed = sales.where("street_name is not null and flat_type is not null")
+    usual = trailing_medians(placed, place, "month", months, "price_per_sqm", out="comparable_price_per_sqm", count="n_comparable")
+    return sales.join(usual, [*place, "month"], "left").select(
         "transaction_id",
         "price_per_sqm",
         F.coalesce("n_comparable", F.lit(0)).cast("long").alias("n_comparable"),
