@@ -43,3 +43,13 @@ def test_mark_month_is_a_pushed_filter(spark, data_root):
     df = audits.latest_stored_month_rows(spark, os.path.join(data_root, "sf0.001"))
     plan = plan_text(df)
     assert "PushedFilters: [IsNotNull(month), EqualTo(month," in plan
+
+
+def test_estimates_join_sales_without_sorting_them(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(history.remaining_lease_at_sale(spark, os.path.join(data_root, "sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
