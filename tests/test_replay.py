@@ -3,7 +3,7 @@
 from fractions import Fraction
 
 from lease_analytics.operators.normalize import normalize_current
-from lease_analytics.plans.refresh import replay_monthly
+from lease_analytics.plans.refresh import replay_monthly, replay_sources, snapshot_estimates
 from lease_analytics.schemas import LEASE_TERM_MONTHS, PAYLOAD_COLUMNS, SOURCE_COLUMNS
 from lease_analytics.sources.tables import read_table
 from test_refresh import sale, snapshot
@@ -82,3 +82,10 @@ def test_replay_resumes_without_repeating_months(spark, scratch):
     first = sorted(tuple(r) for r in read_table(spark, scratch).collect())
     assert replay_monthly(spark, current, scratch) == 0
     assert sorted(tuple(r) for r in read_table(spark, scratch).collect()) == first
+
+
+def test_one_month_of_running_parts_gives_the_whole_snapshot_mean(spark):
+    _, parts = replay_sources(spark, snapshot(spark, ROWS))
+    february = 12 * 2020 + 2
+    found = snapshot_estimates(parts.where(f"month = {february}"), february, february).collect()
+    assert {tuple(r) for r in found} == {("A ST", "1", 23701), ("B ST", "7", 23600)}
