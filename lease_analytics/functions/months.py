@@ -2,7 +2,9 @@
 
 All of them are native Spark expressions, so they stay inside whole-stage
 code generation.  Parsers come in pairs: a validity test and a value that
-fails the task, naming the offending text, when the text is not valid.
+fails the task, naming the offending text, when the text is not valid.  Each
+number is taken from the text by one pattern match, since Spark works out an
+expression again wherever a condition repeats it.
 """
 
 from __future__ import annotations
@@ -35,25 +37,22 @@ def duration_is_valid(c) -> Column:
     return F.coalesce(c.rlike(DURATION_PATTERN), F.lit(False))
 
 
-def period_index_unchecked(c) -> Column:
-    """Month index of period text already known to be valid (see ``period_is_valid``).
+def _number(c: Column, pattern: str, group: int) -> Column:
+    """A number within text that matches the pattern; null for other text."""
+    return F.regexp_extract(c, pattern, group).try_cast("int")
 
-    Valid text is split on '-' rather than matched again, which keeps the
-    per-row cost to one pattern test.
-    """
-    parts = F.split(_col(c), "-", 3)
-    return (F.trim(parts.getItem(0)).cast("int") * 12 + F.trim(parts.getItem(1)).cast("int")).cast("int")
+
+def period_index_unchecked(c) -> Column:
+    """Month index of period text; null for text that isn't valid (see ``period_is_valid``)."""
+    c = _col(c)
+    return (_number(c, PERIOD_PATTERN, 1) * 12 + _number(c, PERIOD_PATTERN, 2)).cast("int")
 
 
 def duration_months_unchecked(c) -> Column:
-    """Months of duration text already known to be valid; absent months count as 0."""
-    parts = F.split(F.trim(_col(c)), r"\s*years\s*", 2)
-    years = parts.getItem(0).cast("int")
-    rest = F.coalesce(F.element_at(parts, -1), F.lit(""))
-    months = F.when((F.size(parts) < 2) | (rest == ""), F.lit(0)).otherwise(
-        F.split(rest, r"\s", 2).getItem(0).cast("int")
-    )
-    return (years * 12 + months).cast("int")
+    """Months of duration text, absent ones counting as 0; null for text that isn't valid."""
+    c = _col(c)
+    months = F.concat(F.lit("0"), F.regexp_extract(c, DURATION_PATTERN, 2)).try_cast("int")
+    return (_number(c, DURATION_PATTERN, 1) * 12 + months).cast("int")
 
 
 def _fail(label: str, c: Column) -> Column:
@@ -68,15 +67,13 @@ def period_index(c) -> Column:
     No range check: ``2017-13`` gives the index of 2018-01.
     """
     c = _col(c)
-    return F.when(period_is_valid(c), period_index_unchecked(c)).otherwise(_fail("month", c))
+    return F.coalesce(period_index_unchecked(c), _fail("month", c))
 
 
 def duration_months(c) -> Column:
     """Months ``12 * N + M`` of ``N years [M month(s)]`` text, failing on anything invalid."""
     c = _col(c)
-    return F.when(duration_is_valid(c), duration_months_unchecked(c)).otherwise(
-        _fail("remaining_lease", c)
-    )
+    return F.coalesce(duration_months_unchecked(c), _fail("remaining_lease", c))
 
 
 def year_index(c) -> Column:

@@ -45,6 +45,13 @@ def test_duration_rejects(spark, text):
         one(spark, m.duration_months, text)
 
 
+def test_a_number_too_large_is_named_as_invalid(spark):
+    with pytest.raises(Exception, match="invalid remaining_lease value: '99999999999 years'"):
+        one(spark, m.duration_months, "99999999999 years")
+    with pytest.raises(Exception, match="invalid month value: '99999999999-01'"):
+        one(spark, m.period_index, "99999999999-01")
+
+
 def test_whole_years_alone_in_a_batch(spark):
     df = spark.createDataFrame([("61 years",), ("70 years",)], "v string")
     assert [r[0] for r in df.select(m.duration_months("v")).collect()] == [732, 840]
