@@ -21,6 +21,7 @@ from lease_analytics.functions.months import round_half_even_ratio
 from lease_analytics.operators.consensus import value_frequencies, value_profile
 from lease_analytics.operators.normalize import observations, require_valid_text
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_from_observations
+from lease_analytics.plans.history import attach_estimates
 from lease_analytics.plans.sql_common import CURRENT_CTES
 from lease_analytics.schemas import KEYS, LEASE_TERM_MONTHS, METHODS
 from lease_analytics.sources.extracts import read_current
@@ -57,7 +58,7 @@ def method_residuals(current: DataFrame, extra: Sequence[str] = (), validate: bo
             ]
         )
     )
-    joined = sales.join(est, list(KEYS), "left")
+    joined = attach_estimates(sales, est)
     return joined.select(*keep, fan.alias("_r")).select(*keep, "_r.method", "_r.delta")
 
 
