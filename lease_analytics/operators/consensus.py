@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lease_analytics.functions.months import round_half_even_ratio
@@ -27,6 +27,18 @@ def _without_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.where(cond) if cond is not None else df
 
 
+def group_equal_rows(df: DataFrame, cols: Sequence[str]) -> GroupedData:
+    """Group rows by columns in which few of them are equal.
+
+    The rows are spread over the tasks before they are grouped.  Otherwise each
+    task would first gather nearly all rows of its share of the input in memory,
+    only to pass them on.  Fractions take no part in the spreading, because
+    ``-0.0`` and ``0.0`` are equal but may be sent to different tasks.
+    """
+    exact = [c for c, kind in df.select(*cols).dtypes if kind not in ("double", "float")]
+    return df.repartition(*exact).groupBy(*cols)
+
+
 def value_frequencies(df: DataFrame, keys: Sequence[str], value: str, out: str = "n") -> DataFrame:
     """Count each value within each group; rows with a null key part form no group."""
     return _without_null_keys(df, keys).groupBy(*keys, value).agg(F.count(F.lit(1)).alias(out))

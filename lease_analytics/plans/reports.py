@@ -164,7 +164,7 @@ def duplicate_sales_report(spark: SparkSession, folder: str) -> DataFrame:
     current = read_current(spark, folder)
     cols = list(SOURCE_COLUMNS)
     return (
-        current.groupBy(*cols)
+        consensus.group_equal_rows(current, cols)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") >= 2)
         .select(*cols, "copies")
@@ -216,7 +216,7 @@ def validate_extract(current: DataFrame) -> DataFrame:
         *[F.sum(F.col(c).cast("long")).alias(c) for c in TEXT_CHECKS[:-1]],
         F.count(F.lit(1)).alias("_rows"),
     )
-    distinct = current.select(*SOURCE_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct = consensus.group_equal_rows(current.select(*SOURCE_COLUMNS), SOURCE_COLUMNS).agg(F.lit(1)).agg(F.count(F.lit(1)).alias("_distinct"))
     wide = counts.crossJoin(distinct).withColumn("repeated_row", F.col("_rows") - F.col("_distinct"))
     wide = wide.select(*[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in TEXT_CHECKS])
     return checks_as_rows(wide)

@@ -63,3 +63,9 @@ def test_scorecards_join_sales_without_sorting_them(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_equal_sales_meet_before_they_are_grouped(spark, data_root):
+    plan = plan_text(reports.duplicate_sales_report(spark, os.path.join(data_root, "sf0.001")))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in plan[plan.index("Exchange") :]
