@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lease_analytics.operators.consensus import _without_null_keys
+from lease_analytics.operators.consensus import _without_null_keys, group_equal_rows
 from lease_analytics.operators.normalize import normalize_current, require_valid_text
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_lease_starts
 from lease_analytics.plans.history import attach_estimates
@@ -232,7 +232,7 @@ def integrity_checks(store: DataFrame) -> DataFrame:
         F.count(F.when(F.col("month").isNull(), 1)).alias("null_month"),
         F.count(F.lit(1)).alias("_rows"),
     )
-    distinct_payloads = store.select(*_PAYLOAD).distinct().agg(F.count(F.lit(1)).alias("_distinct"))
+    distinct_payloads = group_equal_rows(store.select(*_PAYLOAD), _PAYLOAD).agg(F.lit(1)).agg(F.count(F.lit(1)).alias("_distinct"))
     per_building = (
         _without_null_keys(store, KEYS)
         .where(F.col(ESTIMATE_COLUMN).isNotNull())

@@ -69,3 +69,9 @@ def test_equal_sales_meet_before_they_are_grouped(spark, data_root):
     plan = plan_text(reports.duplicate_sales_report(spark, os.path.join(data_root, "sf0.001")))
     assert plan.count("Exchange") == 1
     assert "Aggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_equal_stored_rows_meet_before_they_are_grouped(spark, data_root):
+    plan = plan_text(audits.store_integrity_check(spark, os.path.join(data_root, "sf0.001")))
+    spread = plan[plan.index("REPARTITION_BY_COL") :]
+    assert "Aggregate" not in spread[: spread.index("FileScan")]
