@@ -32,8 +32,14 @@ def attach_estimates(facts: DataFrame, estimates: DataFrame, keys: Sequence[str]
 
     Keys match exactly, with no trimming or case folding.  A fact row with a
     null key part matches nothing.
+
+    The key parts are compared as one value.  Estimates that were grouped by
+    the parts are then dealt out anew for this join, which lets adaptive
+    execution share the facts of a very frequent key among several tasks.
     """
-    return facts.join(estimates.hint("shuffle_hash"), list(keys), "left")
+    known = estimates.dropna(subset=list(keys)).withColumnsRenamed({k: f"_known_{k}" for k in keys})
+    same = F.struct(*[facts[k] for k in keys]) == F.struct(*[known[f"_known_{k}"] for k in keys])
+    return facts.join(known.hint("shuffle_hash"), same, "left").drop(*[f"_known_{k}" for k in keys])
 
 
 def consolidate(legacy: Sequence[DataFrame], current: DataFrame) -> DataFrame:
