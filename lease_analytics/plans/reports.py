@@ -22,6 +22,7 @@ from lease_analytics.plans.history import REMAINING_LEASE_AT_SALE_SQL, remaining
 from lease_analytics.plans.sql_common import CURRENT_CTES, MONTH_INDEX, SOURCE_COLUMNS_SQL
 from lease_analytics.schemas import KEYS, SOURCE_COLUMNS
 from lease_analytics.sources.extracts import read_catalog, read_current, scan_snapshot
+from lease_analytics.sources.tables import written_once
 
 _KEYS = list(KEYS)
 
@@ -347,6 +348,9 @@ def lease_decay(sales: DataFrame) -> DataFrame:
     type and calendar year, so that where and when old flats are sold doesn't
     bend the curve.  ``sales`` is the history with ``est_remaining``; sales
     without it, a price or a floor area are left out.
+
+    The few columns that count are written once, since every median passes
+    over them more than once.  No task holds the prices of a whole group.
     """
     priced = sales.filter("est_remaining is not null and resale_price > 0 and floor_area_sqm > 0").select(
         "town",
@@ -355,18 +359,14 @@ def lease_decay(sales: DataFrame) -> DataFrame:
         F.floor(F.col("est_remaining") / 12).cast("int").alias("remaining_years"),
         (F.col("resale_price") / F.col("floor_area_sqm")).alias("price"),
     )
-    usual = priced.groupBy("town", "flat_type", "year").agg(F.median("price").alias("usual")).alias("u")
+    priced = written_once(priced, "priced-sales")
+    usual = exact_medians(priced, ["town", "flat_type", "year"], "price", out="usual").alias("u")
     alike = [F.col(f"p.{c}").eqNullSafe(F.col(f"u.{c}")) for c in ("town", "flat_type", "year")]
-    return (
-        priced.alias("p")
-        .join(usual, alike)
-        .groupBy("remaining_years")
-        .agg(
-            F.count(F.lit(1)).alias("n_sales"),
-            F.median("price").alias("median_price_per_sqm"),
-            F.median(F.col("price") / F.col("usual")).alias("median_relative_price"),
-        )
-    )
+    compared = priced.alias("p").join(usual, alike).select("remaining_years", (F.col("price") / F.col("usual")).alias("relative"))
+    prices = exact_medians(priced, ["remaining_years"], "price", out="median_price_per_sqm", count="n_sales")
+    relative = exact_medians(written_once(compared, "relative-prices"), ["remaining_years"], "relative", out="median_relative_price")
+    return prices.join(relative, "remaining_years").select("remaining_years", "n_sales", "median_price_per_sqm", "median_relative_price")
+
 
 
 def lease_decay_curve(spark: SparkSession, folder: str) -> DataFrame:

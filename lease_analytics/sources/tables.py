@@ -49,6 +49,13 @@ def new_table_path(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def written_once(rows: DataFrame, name: str) -> DataFrame:
+    """Rows written under the shared folder and read back, for steps that pass over them more than once."""
+    path = new_table_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a dataset folder exists at ``path``."""
     try:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from lease_analytics.plans.history import attach_estimates
+from lease_analytics.plans.reports import lease_decay
 
 
 def test_sales_of_a_frequent_building_are_shared_among_tasks(spark):
@@ -25,3 +26,11 @@ def test_sales_of_a_frequent_building_are_shared_among_tasks(spark):
         for k, v in before.items():
             spark.conf.set(k, v)
     assert sum(r["count"] for r in found) == 100_000 and len(found) > 1
+
+
+def test_lease_decay_holds_no_group_in_one_task(spark):
+    rows = [("T", "3 ROOM", 24000 + i % 2, 696 + i, float(100 + i), 10.0) for i in range(9)]
+    sales = spark.createDataFrame(rows, "town string, flat_type string, month int, est_remaining int, resale_price double, floor_area_sqm double")
+    curve = lease_decay(sales)
+    assert "median(" not in curve._jdf.queryExecution().toString()
+    assert [tuple(r) for r in curve.collect()] == [(58, 9, 10.4, 1.0)]
