@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from lease_analytics.functions import months as m
 from lease_analytics.functions.months import index_year
 from lease_analytics.functions.months import round_half_even_ratio
-from lease_analytics.operators.consensus import value_frequencies, value_profile
+from lease_analytics.operators.consensus import consecutive_runs, longest_run, value_frequencies, value_profile
 from lease_analytics.operators.normalize import observations, require_valid_text
 from lease_analytics.plans.estimates import ESTIMATE_COLUMN, estimate_from_observations
 from lease_analytics.plans.history import attach_estimates
 from lease_analytics.plans.sql_common import CURRENT_CTES
 from lease_analytics.schemas import KEYS, LEASE_TERM_MONTHS, METHODS
 from lease_analytics.sources.extracts import read_current
+from lease_analytics.sources.tables import written_once
 
 TOLERANCES = (0, 1, 2)
 
@@ -62,18 +63,20 @@ def method_residuals(current: DataFrame, extra: Sequence[str] = (), validate: bo
     return joined.select(*keep, fan.alias("_r")).select(*keep, "_r.method", "_r.delta")
 
 
-def score(residuals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def score(residuals: DataFrame, by: Sequence[str] = (), weight: str | None = None) -> DataFrame:
     """Scorecard per method (and ``by``): n, sample variance and shares within 0, 1 and 2 months.
 
     Rows without a residual are ignored.  The variance is null below two
-    residuals; shares are percentages, unrounded.
+    residuals; shares are percentages, unrounded.  With a ``weight`` column each
+    row stands for that many equal residuals.
     """
+    rows = F.lit(1).cast("long") if weight is None else F.col(weight)
     d = residuals.where(F.col("delta").isNotNull())
     agg = d.groupBy("method", *by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("delta").cast("long")).alias("_s1"),
-        F.sum((F.col("delta") * F.col("delta")).cast("long")).alias("_s2"),
-        *[F.sum(F.when(F.abs("delta") <= k, 1).otherwise(0)).alias(f"_w{k}") for k in TOLERANCES],
+        F.sum(rows).alias("n"),
+        F.sum(F.col("delta") * rows).alias("_s1"),
+        F.sum((F.col("delta") * F.col("delta")).cast("long") * rows).alias("_s2"),
+        *[F.sum(F.when(F.abs("delta") <= k, rows).otherwise(0)).alias(f"_w{k}") for k in TOLERANCES],
     )
     n = F.col("n").cast("decimal(38,0)")
     num = n * F.col("_s2").cast("decimal(38,0)") - F.col("_s1").cast("decimal(38,0)") * F.col("_s1").cast(
@@ -111,24 +114,60 @@ def estimator_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return score(_residuals(spark, folder))
 
 
+def estimates_before_months(counts: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
+    """Every method's estimate from the months before each month in which a building has sales: ``(keys, month, methods)``.
+
+    ``counts`` says how often a building has each implied start in a month.
+    Sums and counts run on from month to month.  So does the most frequent
+    value, because counts only grow.  Runs of values change only in months
+    that bring a new one, and are worked out for these alone.
+    """
+    value = F.col("implied_start")
+    so_far = Window.partitionBy(*keys, "implied_start").orderBy("month")
+    months = (
+        counts.withColumn("_total", F.sum(weight).over(so_far))
+        .groupBy(*keys, "month")
+        .agg(
+            F.sum(value * F.col(weight)).alias("_sum"),
+            F.sum(weight).alias("_rows"),
+            F.max(F.struct(F.col("_total"), (-value).alias("neg"))).alias("_top"),
+        )
+    )
+    values = counts.groupBy(*keys, "implied_start").agg(F.min("month").alias("_since"))
+    changes = values.select(*keys, F.col("_since").alias("_at")).distinct()
+    seen = values.join(changes, list(keys)).where("_since <= _at")
+    longest = longest_run(consecutive_runs(seen, [*keys, "_at"], "implied_start"), [*keys, "_at"])
+    longest = longest.select(*keys, F.col("_at").alias("month"), F.col("median").alias("_longest"))
+    before = Window.partitionBy(*keys).orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    known = months.join(longest, [*keys, "month"], "left").select(
+        *keys,
+        "month",
+        F.sum("_sum").over(before).alias("_sum"),
+        F.sum("_rows").over(before).alias("_rows"),
+        (-F.max("_top").over(before)["neg"]).alias("mode"),
+        F.last("_longest", ignorenulls=True).over(before).alias("longest_median"),
+    )
+    return known.where("_rows > 0").withColumn("weighted_avg", round_half_even_ratio("_sum", "_rows")).select(*keys, "month", *METHODS)
+
+
 def scorecard_out_of_sample(spark: SparkSession, folder: str) -> DataFrame:
     """The scorecard over sales that the estimates were not fitted to.
 
     Every month's sales are compared with estimates from earlier months only,
     so neither a sale nor others of its month affect what it is scored against.
-    Sales are first counted per building, month and implied start; only those
-    counts meet the building's later months.
+    Sales are first counted per building, month and implied start, and only
+    those counts are compared, so a building with very many sales costs little more
+    than others.
     """
     current = read_current(spark, folder)
     require_valid_text(current)
     keys = list(KEYS)
     obs = observations(current, KEYS).where(F.col("street_name").isNotNull() & F.col("block").isNotNull())
-    counts = obs.groupBy(*keys, "month", "implied_start").agg(F.count(F.lit(1)).alias("_w"))
-    later = obs.select(*keys, F.col("month").alias("_at")).distinct()
-    earlier = counts.join(later, keys).where(F.col("month") < F.col("_at"))
-    known = value_profile(earlier, [*keys, "_at"], "implied_start", weight="_w").select(*keys, F.col("_at").alias("month"), *METHODS)
+    counts = written_once(obs.groupBy(*keys, "month", "implied_start").agg(F.count(F.lit(1)).alias("_w")), "monthly-starts")
+    known = estimates_before_months(counts, keys, "_w")
     deltas = F.array(*[F.struct(F.lit(x).alias("method"), (F.col(x) - F.col("implied_start")).alias("delta")) for x in METHODS])
-    scored = score(obs.join(known, [*keys, "month"]).select(F.explode(deltas).alias("_r")).select("_r.method", "_r.delta"))
+    residuals = counts.join(known, [*keys, "month"]).select("_w", F.explode(deltas).alias("_r")).select("_r.method", "_r.delta", "_w")
+    scored = score(residuals, weight="_w")
     methods = spark.createDataFrame([(x,) for x in METHODS], "method string")
     return methods.join(scored, "method", "left").fillna(0, ["n"])
 

@@ -1,9 +1,14 @@
 """How much the jobs keep, pass on and hand to one task as tables grow."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from lease_analytics.plans.history import attach_estimates
 from lease_analytics.plans.reports import lease_decay
+from lease_analytics.plans.scoring import estimates_before_months
+from lease_analytics.schemas import METHODS
+from test_streaming import brute
 
 
 def test_sales_of_a_frequent_building_are_shared_among_tasks(spark):
@@ -28,6 +33,15 @@ def test_sales_of_a_frequent_building_are_shared_among_tasks(spark):
     assert sum(r["count"] for r in found) == 100_000 and len(found) > 1
 
 
+def test_estimates_before_each_month_match_brute_force(spark):
+    rng = random.Random(3)
+    sales = [(g, rng.randint(1, 8), rng.randint(-4, 5)) for g in range(60) for _ in range(rng.randint(1, 25))]
+    counts = spark.createDataFrame(sales, "g int, month int, implied_start int").groupBy("g", "month", "implied_start").agg(F.count("*").alias("n"))
+    found = {(r["g"], r["month"]): {x: r[x] for x in METHODS} for r in estimates_before_months(counts, ["g"], "n").collect()}
+    earlier = {(g, at): [v for h, month, v in sales if h == g and month < at] for g, at, _ in sales}
+    assert found == {k: brute(values) for k, values in earlier.items() if values}
+
+
 def test_lease_decay_holds_no_group_in_one_task(spark):
     rows = [("T", "3 ROOM", 24000 + i % 2, 696 + i, float(100 + i), 10.0) for i in range(9)]
     sales = spark.createDataFrame(rows, "town string, flat_type string, month int, est_remaining int, resale_price double, floor_area_sqm double")
