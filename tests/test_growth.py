@@ -5,9 +5,10 @@ import random
 from pyspark.sql import functions as F
 
 from lease_analytics.plans.history import attach_estimates
+from lease_analytics.plans.refresh import replay_sources
 from lease_analytics.plans.reports import lease_decay
 from lease_analytics.plans.scoring import estimates_before_months
-from lease_analytics.schemas import METHODS
+from lease_analytics.schemas import METHODS, SOURCE_COLUMNS
 from lease_analytics.sources.tables import new_table_path
 from lease_analytics.streaming import jobs
 from test_estimators import SCHEMA, sale_rows
@@ -75,3 +76,10 @@ def test_lease_decay_holds_no_group_in_one_task(spark):
     curve = lease_decay(sales)
     assert "median(" not in curve._jdf.queryExecution().toString()
     assert [tuple(r) for r in curve.collect()] == [(58, 9, 10.4, 1.0)]
+
+
+def test_replayed_rows_know_their_place_among_all_sales(spark):
+    sales = spark.createDataFrame(sale_rows("S", "2", [3, 1]) + sale_rows("S", "1", [2, 0]), SCHEMA)
+    rows = [r.asDict() for r in replay_sources(spark, sales)[0].orderBy("_place").collect()]
+    content = [tuple((r[c] is not None, r[c]) for c in SOURCE_COLUMNS) for r in rows]
+    assert len(rows) == 4 and content == sorted(content)
