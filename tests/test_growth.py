@@ -4,12 +4,13 @@ import random
 
 from pyspark.sql import functions as F
 
+from lease_analytics.operators import partitions
 from lease_analytics.plans.history import attach_estimates
 from lease_analytics.plans.refresh import replay_sources
 from lease_analytics.plans.reports import lease_decay
 from lease_analytics.plans.scoring import estimates_before_months
 from lease_analytics.schemas import METHODS, SOURCE_COLUMNS
-from lease_analytics.sources.tables import new_table_path
+from lease_analytics.sources.tables import new_table_path, write_in_order
 from lease_analytics.streaming import jobs
 from test_estimators import SCHEMA, sale_rows
 from test_streaming import brute
@@ -83,3 +84,10 @@ def test_replayed_rows_know_their_place_among_all_sales(spark):
     rows = [r.asDict() for r in replay_sources(spark, sales)[0].orderBy("_place").collect()]
     content = [tuple((r[c] is not None, r[c]) for c in SOURCE_COLUMNS) for r in rows]
     assert len(rows) == 4 and content == sorted(content)
+
+
+def test_large_tables_are_sorted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    placed = write_in_order(spark.range(5000).select((-F.col("id")).alias("v")), ["v"], most_rows=5000).orderBy("_place").collect()
+    assert [r["v"] for r in placed] == list(range(-4999, 1))
+    assert len({r["_place"] >> 33 for r in placed}) > 40
