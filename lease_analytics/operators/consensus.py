@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from lease_analytics.functions.months import round_half_even_ratio
+from lease_analytics.operators.partitions import tasks_for
 
 
 def _without_null_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -32,11 +33,13 @@ def group_equal_rows(df: DataFrame, cols: Sequence[str]) -> GroupedData:
 
     The rows are spread over the tasks before they are grouped.  Otherwise each
     task would first gather nearly all rows of its share of the input in memory,
-    only to pass them on.  Fractions take no part in the spreading, because
+    only to pass them on.  A large table is spread over as many tasks as keep
+    each one's groups small; ``df`` is counted for that.  Fractions take no part in the spreading, because
     ``-0.0`` and ``0.0`` are equal but may be sent to different tasks.
     """
     exact = [c for c, kind in df.select(*cols).dtypes if kind not in ("double", "float")]
-    return df.repartition(*exact).groupBy(*cols)
+    tasks = tasks_for(df.sparkSession, df.count())
+    return (df.repartition(tasks, *exact) if tasks else df.repartition(*exact)).groupBy(*cols)
 
 
 def value_frequencies(df: DataFrame, keys: Sequence[str], value: str, out: str = "n") -> DataFrame:

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from lease_analytics.operators import partitions
+from lease_analytics.operators.consensus import group_equal_rows
 from lease_analytics.plans.history import attach_estimates
 from lease_analytics.plans.refresh import replay_sources
 from lease_analytics.plans.reports import lease_decay
@@ -91,3 +92,10 @@ def test_large_tables_are_sorted_by_more_tasks(spark, monkeypatch):
     placed = write_in_order(spark.range(5000).select((-F.col("id")).alias("v")), ["v"], most_rows=5000).orderBy("_place").collect()
     assert [r["v"] for r in placed] == list(range(-4999, 1))
     assert len({r["_place"] >> 33 for r in placed}) > 40
+
+
+def test_large_tables_are_grouped_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitions, "ROWS_PER_TASK", 100)
+    found = group_equal_rows(spark.range(5000).selectExpr("id % 2500 as v"), ["v"]).agg(F.count("*").alias("n"))
+    rows = found.withColumn("task", F.spark_partition_id()).collect()
+    assert {r["n"] for r in rows} == {2} and len(rows) == 2500 and len({r["task"] for r in rows}) > 40
