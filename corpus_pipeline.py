@@ -26,7 +26,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
     """Without documents in no language that the labelled documents are written in."""
     profiles = language_id.learn_profiles(docs.filter(~language_id.in_held_out_fold()))
     known = (F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE)
-    found = language_id.identify(docs.select(row_name(docs).alias("h"), "text"), profiles)
+    found = language_id.identify(docs.select(row_name(docs).alias("h"), "text"), profiles, keep_text=False)
     return without(docs, row_name(docs), saved(found.filter(~known).select("h"), "unknown-languages"))
 
 

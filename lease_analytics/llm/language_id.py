@@ -85,9 +85,11 @@ def learn_profiles(labelled: DataFrame) -> dict[str, list[int]]:
     return profiles
 
 
-def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
+def identify(docs: DataFrame, profiles: dict[str, list[int]], keep_text: bool = True) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score``; it needs a ``text`` and keeps its other columns.
 
+    Without ``keep_text`` the text is left out, so that each one goes to Python once and doesn't come back.
+
     ``score`` is 1 for a text that ranks its n-grams as the profile does and 0
     for one that shares none.  A null text, one without letters, and any text
     when nothing was learned, are ``und`` with score 0.
@@ -120,8 +122,9 @@ def identify(docs: DataFrame, profiles: dict[str, list[int]]) -> DataFrame:
             )
 
     others = docs.drop("lang_pred", "score")
-    schema = others.schema.add("lang_pred", "string").add("score", "double")
-    return others.withColumn(source, F.col("text")).mapInArrow(predicted, schema)
+    sent = others.withColumn(source, F.col("text")) if keep_text else others.withColumnRenamed("text", source)
+    schema = sent.drop(source).schema.add("lang_pred", "string").add("score", "double")
+    return sent.mapInArrow(predicted, schema)
 
 
 def in_held_out_fold(key: str = "doc_id"):
@@ -134,4 +137,4 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     profiles = learn_profiles(docs.filter(~in_held_out_fold()))
     keyed = docs.select("doc_id", in_held_out_fold().alias("held_out"), "text")
-    return identify(keyed, profiles).select("doc_id", "held_out", "lang_pred", "score")
+    return identify(keyed, profiles, keep_text=False).select("doc_id", "held_out", "lang_pred", "score")

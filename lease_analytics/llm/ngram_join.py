@@ -117,7 +117,7 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 #: Texts of a batch are worked on in blocks of about this many bytes.
-_BLOCK_BYTES = 8_000_000
+_BLOCK_BYTES = 2_000_000
 
 
 def _text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:

@@ -21,3 +21,8 @@ def test_texts_without_letters_and_clashing_columns(documents):
     assert [r["lang_pred"] for r in found] == ["und"] * 3 + ["de", "fi", "de"]
     assert [r["score"] for r in found[:3]] == [0.0] * 3 and all(0 < r["score"] <= 1 for r in found[3:])
     assert {r["lang_pred"] for r in language_id.identify(documents([german]), {}).collect()} == {"und"}
+
+
+def test_text_goes_to_python_once_and_stays_there(documents):
+    found = language_id.identify(documents(["der schnelle fuchs"]).select("doc_id", "text"), {}, keep_text=False)
+    assert found.columns == ["doc_id", "lang_pred", "score"] and found.collect()[0]["lang_pred"] == "und"
